@@ -1,0 +1,24 @@
+"""Idempotent batch bookkeeping: which input batches a stateful job has already applied.
+
+Each applied batch leaves a marker folder ``<root>/_applied/batch=<id>`` written by a Spark job
+after the batch's output is committed.  A rerun of the same batch finds the marker and does
+nothing, so reruns never count twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from lakeworks.sources import storage
+
+
+def marker(root: str, batch_id: str) -> str:
+    return f"{root}/_applied/batch={batch_id}"
+
+
+def applied(spark: SparkSession, root: str, batch_id: str) -> bool:
+    return storage.exists(spark, marker(root, batch_id) + "/" + storage.SUCCESS)
+
+
+def mark(spark: SparkSession, root: str, batch_id: str, version: int) -> None:
+    spark.createDataFrame([(batch_id, version)], "batch_id string, version int").write.mode("overwrite").parquet(marker(root, batch_id))
