@@ -40,3 +40,5 @@ SELECT event_id, shard_id, sequence_number,
               FROM unnest(json_keys(keys)) t(k)) AS line
 FROM change_records
 """
+
+CHANGE_RECORDS_SQL = "SELECT * FROM change_records"

@@ -136,3 +136,10 @@ SELECT message_id, received_at,
        ELSE 'success' END AS outcome
 FROM o
 """
+MESSAGE_COUNTS_SQL = """
+WITH v AS (SELECT CASE WHEN json_valid(attributes) THEN attributes END AS va FROM queue_messages),
+m AS (SELECT coalesce(json_type(json_extract(va, '$.process_with_lambda.stringValue')) = 'VARCHAR'
+             AND json_extract_string(va, '$.process_with_lambda.stringValue') = '1', false) AS hit FROM v)
+SELECT count(*) FILTER (WHERE hit) AS processed, count(*) FILTER (WHERE NOT hit) AS discarded, count(*) AS received FROM m
+"""
+OUTCOME_TALLY_SQL = f"SELECT outcome, count(*) AS messages FROM ({OUTCOME_SQL}) GROUP BY outcome"
