@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.sources import delimited
+from lakeworks.sources import delimited, partitioned
 
 
 @dataclass
@@ -47,7 +47,7 @@ def provision(spark: SparkSession, database: str, location: str, specs: list[Tab
             y, m = spec.partition_names
             rows = rows.withColumns({y: F.year(spec.partition_date), m: F.month(spec.partition_date)})
             parts = [y, m]
-            rows = rows.repartition(*parts)
+            rows = partitioned.by_partition(rows, parts)
         writer = rows.write.mode("ignore")
         if parts:
             writer = writer.partitionBy(*parts)
