@@ -16,6 +16,10 @@ from lakeworks.functions.times import iso_instant, millis_between
 
 RAW_ARRAY = "array<string>"
 
+# Event-source values carried by the notifications: a topic delivery and an object-store event.
+TOPIC_SOURCE = "aws:sns"
+OBJECT_SOURCE = "aws:s3"
+
 
 def _records(json_text: Column) -> Column:
     return F.coalesce(F.from_json(F.get_json_object(json_text, "$.Records"), RAW_ARRAY), F.array().cast(RAW_ARRAY))
@@ -30,10 +34,10 @@ def object_records(notifications: DataFrame) -> DataFrame:
     object_key (as written), s3_time and topic_time (raw text)."""
 
     def per_element(e: Column) -> Column:
-        is_topic = F.coalesce(F.get_json_object(e, "$.EventSource") == "aws:sns", F.lit(False))
-        is_direct = F.coalesce(F.get_json_object(e, "$.eventSource") == "aws:s3", F.lit(False))
+        is_topic = F.coalesce(F.get_json_object(e, "$.EventSource") == TOPIC_SOURCE, F.lit(False))
+        is_direct = F.coalesce(F.get_json_object(e, "$.eventSource") == OBJECT_SOURCE, F.lit(False))
         inner = F.filter(_records(F.get_json_object(e, "$.Sns.Message")),
-                         lambda r: F.coalesce(F.get_json_object(r, "$.eventSource") == "aws:s3", F.lit(False)))
+                         lambda r: F.coalesce(F.get_json_object(r, "$.eventSource") == OBJECT_SOURCE, F.lit(False)))
         topic = F.transform(inner, lambda r: _entry(r, "topic", F.get_json_object(e, "$.Sns.Timestamp")))
         direct = F.array(_entry(e, "direct", F.lit(None)))
         empty = F.filter(direct, lambda x: F.lit(False))

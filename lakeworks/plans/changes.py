@@ -42,3 +42,15 @@ FROM change_records
 """
 
 CHANGE_RECORDS_SQL = "SELECT * FROM change_records"
+
+
+def imageless_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """INSERT and MODIFY records delivered without a new image, which a replica cannot apply."""
+    return changes.imageless(load(spark, data_dir, "change_records")).select(
+        "event_id", "event_name", "shard_id", "sequence_number", "keys", "stream_view_type")
+
+
+IMAGELESS_CHANGES_SQL = """
+SELECT event_id, event_name, shard_id, sequence_number, keys, stream_view_type FROM change_records
+WHERE event_name IN ('INSERT', 'MODIFY') AND new_image IS NULL
+"""

@@ -154,3 +154,11 @@ WORKLIST_SQL = """
 SELECT article_path, list_sort(list(rel_img_path)) AS rel_img_paths, count(*) AS links
 FROM link_ledger WHERE status = 'INFERENCE_REQUIRED' GROUP BY article_path
 """
+
+
+def unresolved_image_links(spark: SparkSession, data_dir: str, asset_folders: list[str] = ASSET_FOLDERS) -> DataFrame:
+    """Image links whose file is found under none of the candidate paths (broken images)."""
+    links = d.image_links(_corpus(spark, data_dir))
+    resolved = d.resolve_assets(links, _inventory(spark, data_dir), asset_folders)
+    return links.join(resolved.select("path", "position"), ["path", "position"], "left_anti") \
+        .select("path", "position", "full_match", "link_path")

@@ -202,3 +202,9 @@ SELECT s.pk, s.sk, s.item FROM ({SNAPSHOT0_SQL}) s
 WHERE NOT EXISTS (SELECT 1 FROM item_updates u WHERE u.action = 'DELETE' AND u.pk = s.pk AND u.sk = s.sk
                   AND (u.condition IS NULL OR u.condition = 'attribute_exists(PK)'))
 """
+
+
+def item_store_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of the whole log that the store refuses, with update_id and reason."""
+    folded = keyed.fold_requests(snapshot0(spark, data_dir), _requests(spark, data_dir))
+    return folded.where(F.col("kind") == "refused").select("update_id", "pk", "sk", "reason")

@@ -33,7 +33,7 @@ def _quote(name: str) -> str:
 def provision(spark: SparkSession, database: str, location: str, specs: list[TableSpec], drop_raw: bool = False) -> DataFrame:
     """Create the database, declare raw tables, convert each once to Parquet, report counts."""
     db = _quote(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location.rstrip('/')}/_database'")
     manifest = []
     for spec in specs:
         raw_table = f"{db}.{_quote(spec.name + '_raw')}"
