@@ -45,24 +45,26 @@ def clustered_write(df: DataFrame, path: str, sort_columns: list[str], group_row
 def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index") -> DataFrame:
     """Number rows 0.. in a total order without pulling them into one partition.
 
-    Rows are range-partitioned and sorted on ``order``; each row gets its partition id and the
-    index inside it.  Per-partition counts (one row per partition) give exclusive prefix offsets
-    that are joined back, so the only single-partition step works on the partition count.
+    Rows are range-partitioned on ``order`` and sorted inside each partition; each row gets
+    its partition id and its index inside it.  Per-partition row counts (taken from the same
+    range partitioning, without the sort) give exclusive prefix offsets that are broadcast back,
+    so the only single-partition step works on one row per partition.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    with_local = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    with_local = with_local.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = with_local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = df.repartitionByRange(*order)
+    counts = ranged.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_pid", "_offset")
-    out = with_local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_mid", "_local", "_offset")
+    local = (ranged.sortWithinPartitions(*order)
+             .withColumn("_pid", F.spark_partition_id())
+             .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
 
 
 def group_bounds(df: DataFrame, order: list[Column], group_rows: int, columns: list[str]) -> DataFrame:
     """Min and max (nulls ignored) of ``columns`` for consecutive groups of ``group_rows`` rows."""
     indexed = global_row_index(df, order)
-    grouped = indexed.withColumn("group_id", F.floor(F.col("row_index") / F.lit(group_rows)))
+    grouped = indexed.withColumn("group_id", F.expr(f"row_index div {int(group_rows)}"))
     aggs = []
     for c in columns:
         aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
