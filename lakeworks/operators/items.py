@@ -194,3 +194,9 @@ def entity_items(customer: DataFrame, orders: DataFrame) -> DataFrame:
         sk.alias("gsi1pk"), sk.alias("gsi1sk"),
     )
     return cust.unionByName(order)
+
+
+def split_key(key: Column) -> tuple[Column, Column]:
+    """(prefix, id) of a ``PREFIX#id`` key, split at the first '#'."""
+    parts = F.split(key, "#", 2)
+    return parts[0], parts[1]

@@ -53,3 +53,14 @@ def where_any_tag(df: DataFrame, tags_column: str, field: str, suffix: str) -> D
     """
     matches = F.exists(F.col(tags_column), lambda t: F.coalesce(t[field].endswith(suffix), F.lit(False)))
     return df.where(F.coalesce(matches, F.lit(False)))
+
+
+def where_tag_pair(df: DataFrame, tags_column: str, key: str, value: str,
+                   status_column: str | None = None, status: str | None = None) -> DataFrame:
+    """Rows holding a ``{key, value}`` tag pair exactly, optionally also in a given status
+    (for example resources tagged for shutdown that are still running)."""
+    hit = F.coalesce(F.exists(F.col(tags_column), lambda t: (t["key"] == key) & (t["value"] == value)), F.lit(False))
+    cond = F.coalesce(hit, F.lit(False))
+    if status_column is not None:
+        cond = cond & F.coalesce(F.col(status_column) == status, F.lit(False))
+    return df.where(cond)

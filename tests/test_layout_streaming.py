@@ -89,3 +89,29 @@ def test_stream_counters_over_several_batches_and_a_restart(spark, scratch):
     ttl = {r.url: r.views for r in jobs.view_counter_stream_ttl(spark, folder, max_files_per_trigger=1).collect()}
     # v: days 0 (count), 2, 8 (count), 9, 31 (count); u: days 1 (count), 3, 9 (count), 30 (count).
     assert ttl == {"u": 3, "v": 3}
+
+
+CHANGE_SCHEMA = pa.schema([("event_id", pa.string()), ("event_name", pa.string()), ("shard_id", pa.string()),
+                           ("sequence_number", pa.string()), ("approx_creation_time", pa.timestamp("us", tz="UTC")),
+                           ("keys", pa.string()), ("new_image", pa.string()), ("old_image", pa.string()),
+                           ("size_bytes", pa.int64()), ("stream_view_type", pa.string())])
+
+
+def write_changes(folder, name, rows):
+    t = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    full = [(e, n, "s1", seq, t, '{"PK": {"S": "%s"}, "SK": {"S": "x"}}' % pk, img, None, 1, "NEW_IMAGE") for e, n, seq, pk, img in rows]
+    cols = list(zip(*full))
+    pq.write_table(pa.table({f.name: pa.array(list(c), f.type) for f, c in zip(CHANGE_SCHEMA, cols)}, schema=CHANGE_SCHEMA),
+                   os.path.join(folder, name))
+
+
+def test_streamed_replica_ignores_late_and_repeated_changes(spark, scratch):
+    folder = scratch + "/feed"
+    os.makedirs(folder)
+    write_changes(folder, "change_records.parquet", [("e1", "INSERT", "10", "a", '{"v": 1}'), ("e2", "MODIFY", "12", "a", '{"v": 2}'),
+                                                     ("e3", "INSERT", "5", "b", '{"v": 1}')])
+    write_changes(folder, "change_records-2.parquet", [("e1", "INSERT", "10", "a", '{"v": 1}'),   # delivered again, older
+                                                       ("e4", "REMOVE", "6", "b", None), ("e5", "MODIFY", "7", "c", None)])
+    snap = spark.createDataFrame([("c", "x", '{"v": 0}')], "pk string, sk string, item string")
+    got = {r.pk: r.item for r in jobs.change_feed_replica_stream(spark, folder, snap, max_files_per_trigger=1).collect()}
+    assert got == {"a": '{"v": 2}', "c": '{"v": 0}'}
