@@ -20,6 +20,8 @@ from lakeworks.functions.paths import normalise, parent_folder
 # Markdown image link: '!' '[' alt ']' '(' path ')', alt and path greedy within one line.
 # (?d) makes only '\n' end a line, so '.' matches every other character.
 IMAGE_LINK = r"(?d)!\[(.*)\]\((.*)\)"
+# The same link with the shortest alt text and path, so two images on one line are two links.
+IMAGE_LINK_SHORTEST = r"(?d)!\[(.*?)\]\((.*?)\)"
 
 INFERENCE_REQUIRED = "INFERENCE_REQUIRED"
 READY_TO_UPDATE = "READY_TO_UPDATE"
@@ -39,13 +41,18 @@ def corpus(files: DataFrame) -> DataFrame:
     return files.where(F.lower(F.col("path")).endswith(".md")).select("path", normalise_newlines(F.col("content")).alias("text"))
 
 
-def image_links(docs: DataFrame) -> DataFrame:
-    """One row per image link match: path, position (from 0), full_match, alt_text, link_path."""
-    ex = docs.select("path", F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(IMAGE_LINK), 0)).alias("position", "full_match"))
+def image_links(docs: DataFrame, greedy: bool = True) -> DataFrame:
+    """One row per image link match: path, position (from 0), full_match, alt_text, link_path.
+
+    By default alt text and path are greedy within a line (two images on one line form one
+    match); ``greedy=False`` takes the shortest match instead.
+    """
+    pattern = IMAGE_LINK if greedy else IMAGE_LINK_SHORTEST
+    ex = docs.select("path", F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(pattern), 0)).alias("position", "full_match"))
     return ex.select(
         "path", F.col("position").cast("int"), "full_match",
-        F.nullif(F.regexp_extract(F.col("full_match"), IMAGE_LINK, 1), F.lit("")).alias("alt_text"),
-        F.regexp_extract(F.col("full_match"), IMAGE_LINK, 2).alias("link_path"),
+        F.nullif(F.regexp_extract(F.col("full_match"), pattern, 1), F.lit("")).alias("alt_text"),
+        F.regexp_extract(F.col("full_match"), pattern, 2).alias("link_path"),
     )
 
 
@@ -138,24 +145,33 @@ CAPTION_SCHEMA = T.StructType([
 ])
 
 
-def caption_pending(ledger: DataFrame, docs: DataFrame, model: Callable[[str, str, str], str],
-                    radius: int = 1000) -> DataFrame:
+def caption_pending(ledger: DataFrame, docs: DataFrame, model: Callable[..., str],
+                    radius: int = 1000, images: DataFrame | None = None) -> DataFrame:
     """Ask ``model(context, rel_img_path, abs_img_path)`` for alt text of every pending link.
 
-    Runs in ``mapInPandas`` so each task calls the model for its own slice of links; a failure
-    is recorded per row and leaves that link pending.
+    With ``images`` (``path``, ``content`` as from the ``binaryFile`` reader) the image bytes
+    are joined on the absolute image path and passed as a fourth argument.  Runs in
+    ``mapInPandas`` so each task calls the model for its own slice of links; a failure is
+    recorded per row and leaves that link pending.
     """
     pending = ledger.where(F.col("status") == INFERENCE_REQUIRED).join(
         docs.select(F.col("path").alias("article_path"), "text"), "article_path", "left")
     work = pending.select("article_path", "rel_img_path", "abs_img_path",
                           context_window(F.col("text"), F.col("original_link_md"), radius).alias("context"))
+    with_bytes = images is not None
+    if with_bytes:
+        img = images.select(F.regexp_replace(F.col("path"), "^file:", "").alias("abs_img_path"), F.col("content").alias("image"))
+        work = work.join(img, "abs_img_path", "left")
+    else:
+        work = work.withColumn("image", F.lit(None).cast("binary"))
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for a, rel, ab, ctx in zip(pdf["article_path"], pdf["rel_img_path"], pdf["abs_img_path"], pdf["context"]):
+            for a, rel, ab, ctx, image in zip(pdf["article_path"], pdf["rel_img_path"], pdf["abs_img_path"], pdf["context"], pdf["image"]):
                 try:
-                    rows.append((a, rel, str(model(ctx, rel, ab)), None))
+                    answer = model(ctx, rel, ab, image) if with_bytes else model(ctx, rel, ab)
+                    rows.append((a, rel, str(answer), None))
                 except Exception as exc:
                     rows.append((a, rel, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(rows, columns=CAPTION_SCHEMA.fieldNames())

@@ -51,3 +51,24 @@ def test_tag_pair_and_key_split(spark):
     k = spark.createDataFrame([("CUSTOMER#7#x",)], "pk string")
     prefix, ident = items.split_key(F.col("pk"))
     assert k.select(prefix, ident).first() == ("CUSTOMER", "7#x")
+
+
+def test_parquet_drift_and_conform(spark, scratch):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from lakeworks.operators import drift
+    root = scratch + "/t"
+    spark.createDataFrame([(1, 2)], "price long, qty int").write.parquet(root + "/supplier=a")
+    spark.createDataFrame([(1.5, 3, 9)], "price double, qty int, weight int").write.parquet(root + "/supplier=b")
+    spark.createDataFrame([("x", 4)], "price string, qty int").write.parquet(root + "/supplier=c")
+    schema = _parse_datatype_string("price double, qty int, weight int")
+    report = {(r.partition, r.column_name): r.partition_type for r in drift.parquet_drift(spark, root, "supplier", schema).collect()}
+    assert report == {("a", "price"): "bigint", ("c", "price"): "string"}
+    got = sorted(tuple(r) for r in drift.conform_parquet(spark, root, "supplier", schema).collect())
+    assert got == [("a", 1.0, 2, None), ("b", 1.5, 3, 9), ("c", None, 4, None)]
+
+
+def test_shortest_link_option(spark):
+    from lakeworks.operators import documents as d
+    df = spark.createDataFrame([("p.md", "a ![x](one.png) and ![](two.png)")], "path string, text string")
+    assert [r.link_path for r in d.image_links(df, greedy=False).collect()] == ["one.png", "two.png"]
