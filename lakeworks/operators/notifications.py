@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from lakeworks.functions.times import iso_instant, millis_between
 
 RAW_ARRAY = "array<string>"
+RAW_MAP = "map<string,string>"
+# Fields read from an object record (a direct notification record).
+RECORD_SCHEMA = "eventTime string, s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
 
 # Event-source values carried by the notifications: a topic delivery and an object-store event.
 TOPIC_SOURCE = "aws:sns"
@@ -22,6 +25,7 @@ OBJECT_SOURCE = "aws:s3"
 
 
 def _records(json_text: Column) -> Column:
+    """The ``Records`` array of a JSON object as raw element texts (empty when absent)."""
     return F.coalesce(F.from_json(F.get_json_object(json_text, "$.Records"), RAW_ARRAY), F.array().cast(RAW_ARRAY))
 
 
@@ -31,29 +35,35 @@ def _entry(rec: Column, route: str, topic_time: Column) -> Column:
 
 def object_records(notifications: DataFrame) -> DataFrame:
     """One row per object record: notification_id, record_index, received_at, route, bucket,
-    object_key (as written), s3_time and topic_time (raw text)."""
+    object_key (as written), s3_time and topic_time (raw text).
+
+    Each envelope element is parsed once into ``map<string,string>`` (exact-case keys, values
+    kept as raw JSON text), and only the records that are taken are read further.
+    """
 
     def per_element(e: Column) -> Column:
-        is_topic = F.coalesce(F.get_json_object(e, "$.EventSource") == TOPIC_SOURCE, F.lit(False))
-        is_direct = F.coalesce(F.get_json_object(e, "$.eventSource") == OBJECT_SOURCE, F.lit(False))
-        inner = F.filter(_records(F.get_json_object(e, "$.Sns.Message")),
+        m = F.from_json(e, RAW_MAP)
+        sns = F.from_json(m["Sns"], RAW_MAP)
+        is_topic = F.coalesce(m["EventSource"] == TOPIC_SOURCE, F.lit(False))
+        is_direct = F.coalesce(m["eventSource"] == OBJECT_SOURCE, F.lit(False))
+        inner = F.filter(_records(sns["Message"]),
                          lambda r: F.coalesce(F.get_json_object(r, "$.eventSource") == OBJECT_SOURCE, F.lit(False)))
-        topic = F.transform(inner, lambda r: _entry(r, "topic", F.get_json_object(e, "$.Sns.Timestamp")))
+        topic = F.transform(inner, lambda r: _entry(r, "topic", sns["Timestamp"]))
         direct = F.array(_entry(e, "direct", F.lit(None)))
         empty = F.filter(direct, lambda x: F.lit(False))
         return F.when(is_topic, topic).when(is_direct, direct).otherwise(empty)
 
     taken = F.flatten(F.transform(_records(F.col("payload")), per_element))
     exploded = notifications.select("notification_id", "received_at", F.posexplode(taken).alias("record_index", "r"))
-    rec = F.col("r.rec")
+    rec = F.from_json(F.col("r.rec"), RECORD_SCHEMA)
     return exploded.select(
         "notification_id",
         F.col("record_index").cast("int"),
         "received_at",
         F.col("r.route").alias("route"),
-        F.get_json_object(rec, "$.s3.bucket.name").alias("bucket"),
-        F.get_json_object(rec, "$.s3.object.key").alias("object_key"),
-        F.get_json_object(rec, "$.eventTime").alias("s3_time"),
+        rec["s3"]["bucket"]["name"].alias("bucket"),
+        rec["s3"]["object"]["key"].alias("object_key"),
+        rec["eventTime"].alias("s3_time"),
         F.col("r.topic_time").alias("topic_time"),
     )
 

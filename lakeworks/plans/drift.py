@@ -1,15 +1,14 @@
-"""Jobs over a partitioned ';' CSV table whose partitions drift from the declared column types."""
+"""Jobs over a partitioned table whose partitions drift from the declared column types: CSV
+partitions are typed from their values, Parquet partitions from their stored schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import types as T
 
 from lakeworks.operators import drift
 
 
-
 def schema_drift_report(spark: SparkSession, root: str, table_schema: T.StructType, partition_col: str) -> DataFrame:
     """(partition, column_name, partition_type, table_type) for every column whose values in a
     partition do not fit the table's declared type."""
@@ -39,3 +38,13 @@ def conversion_failures(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out + "/failures")
 
 
+
+
+def parquet_schema_drift_report(spark: SparkSession, root: str, table_schema: T.StructType, partition_col: str) -> DataFrame:
+    """Partitions of a Parquet table that store a column under another type than declared."""
+    return drift.parquet_drift(spark, root, partition_col, table_schema)
+
+
+def parquet_schema_conform(spark: SparkSession, root: str, table_schema: T.StructType, partition_col: str) -> DataFrame:
+    """All partitions of a drifting Parquet table read under the declared types."""
+    return drift.conform_parquet(spark, root, partition_col, table_schema)

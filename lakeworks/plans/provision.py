@@ -7,7 +7,7 @@ ship_year/ship_month), registered in the catalog, and counted for a row-count ma
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,6 @@ class TableSpec:
     partition_date: str | None = None
     partition_names: tuple[str, str] = ("year", "month")
     raw_path: str = ""
-    extra: dict = field(default_factory=dict)
 
 
 def _quote(name: str) -> str:
