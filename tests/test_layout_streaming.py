@@ -84,8 +84,9 @@ def test_stream_counters_over_several_batches_and_a_restart(spark, scratch):
     first = {r.url: r.views for r in jobs.view_counter_stream(spark, folder, max_files_per_trigger=1).collect()}
     assert first == {"u": 4, "v": 4}
     write_views(folder, "view_events-3.parquet", views(20, [31]))
-    again = {r.url: r.views for r in jobs.view_counter_stream(spark, folder, max_files_per_trigger=1).collect()}
+    again = {r.url: r.views for r in jobs.view_counter_stream(spark, folder, max_files_per_trigger=1, compact_after=2).collect()}
     assert again == {"u": 4, "v": 5}
+    assert any(n.startswith("compacted=") for n in os.listdir(jobs._dirs(spark, "view_counter_stream", folder)[1]))
     ttl = {r.url: r.views for r in jobs.view_counter_stream_ttl(spark, folder, max_files_per_trigger=1).collect()}
     # v: days 0 (count), 2, 8 (count), 9, 31 (count); u: days 1 (count), 3, 9 (count), 30 (count).
     assert ttl == {"u": 3, "v": 3}
@@ -115,3 +116,16 @@ def test_streamed_replica_ignores_late_and_repeated_changes(spark, scratch):
     snap = spark.createDataFrame([("c", "x", '{"v": 0}')], "pk string, sk string, item string")
     got = {r.pk: r.item for r in jobs.change_feed_replica_stream(spark, folder, snap, max_files_per_trigger=1).collect()}
     assert got == {"a": '{"v": 2}', "c": '{"v": 0}'}
+
+
+def test_changelog_compaction_keeps_the_answer(spark, scratch):
+    from lakeworks.streaming.runner import compact, latest_per_key, read_changelog
+    root = scratch + "/log"
+    schema = "url string, views bigint, batch long"
+    for b, rows in enumerate([[("u", 1), ("v", 1)], [("u", 3)], [("w", 2)], [("v", 5)]]):
+        spark.createDataFrame(rows, "url string, views bigint").write.parquet(f"{root}/batch={b}")
+        if b == 2:
+            compact(spark, root, schema, lambda log: latest_per_key(log, ["url"], ["views"], None), min_batches=2)
+    got = {r.url: r.views for r in latest_per_key(read_changelog(spark, root, schema), ["url"], ["views"], None).collect()}
+    assert got == {"u": 3, "v": 5, "w": 2}
+    assert sorted(os.listdir(root))[:1] == ["batch=0"] and any(n.startswith("compacted=") for n in os.listdir(root))
