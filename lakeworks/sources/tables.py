@@ -9,6 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
+_session_hooks: list = []
+_prepared: set[int] = set()
+
+
+def on_session(hook) -> None:
+    """Register ``hook(spark)``, run once per SparkContext before a job first loads a table
+    (for example to ship this package or to name a checkpoint folder for a local session)."""
+    _session_hooks.append(hook)
+    _prepared.clear()
+
+
+def _prepare(spark: SparkSession) -> None:
+    key = id(spark.sparkContext)
+    if key not in _prepared:
+        _prepared.add(key)
+        for hook in _session_hooks:
+            hook(spark)
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC so instants render and truncate the same everywhere."""
@@ -22,6 +40,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir``; an explicit column list keeps the scan narrow."""
+    _prepare(spark)
     use_utc(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
@@ -47,6 +66,7 @@ def work_root(spark: SparkSession) -> str:
     Job outputs, snapshots and streaming checkpoints live below it so that they survive the
     loss of any executor.  The setting must name storage every executor can reach.
     """
+    _prepare(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
@@ -55,8 +75,13 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/lakeworks"
 
 
+# Layout version of the state kept in job workspaces; a change of layout gets a new number so
+# that state written by an older layout is never read back.
+STATE_VERSION = "s1"
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable workspace of one job over one input folder, so reruns find earlier state."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     safe = re.sub(r"[^A-Za-z0-9_.-]", "_", job)
-    return f"{work_root(spark)}/{safe}/{tag}"
+    return f"{work_root(spark)}/{STATE_VERSION}/{safe}/{tag}"
