@@ -73,3 +73,12 @@ def test_fuzzy_match_agrees_with_difflib(spark):
         if not m and desc is not None:
             m, on = difflib.get_close_matches(desc, names, n=1, cutoff=0.3), "description"
         assert got[pop] == ((m[0], on) if m else (None, None))
+
+
+def test_candidate_bound_is_checked(spark, small_dir):
+    import pytest
+
+    from lakeworks.plans import inventory as inventory_plans
+    assert inventory_plans.region_candidates(spark, small_dir).count() > 1
+    with pytest.raises(ValueError):
+        inventory_plans.region_candidates(spark, small_dir, max_rows=1)

@@ -72,3 +72,19 @@ def test_shortest_link_option(spark):
     from lakeworks.operators import documents as d
     df = spark.createDataFrame([("p.md", "a ![x](one.png) and ![](two.png)")], "path string, text string")
     assert [r.link_path for r in d.image_links(df, greedy=False).collect()] == ["one.png", "two.png"]
+
+
+def test_provision_is_idempotent_and_keeps_sources(spark, scratch, small_dir):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from lakeworks.plans import provision
+    from lakeworks.sources.tables import load
+    orders = load(spark, small_dir, "orders").withColumn("o_totalprice", F.col("o_totalprice").cast("decimal(12,2)"))
+    delimited.write(orders, scratch + "/raw/orders")
+    schema = _parse_datatype_string("o_orderkey long, o_custkey long, o_orderstatus string, o_totalprice decimal(12,2), "
+                                    "o_orderdate date, o_orderpriority string")
+    spec = provision.TableSpec("orders", schema, partition_date="o_orderdate", raw_path=scratch + "/raw/orders")
+    first = provision.provision(spark, "prov_test", scratch + "/wh", [spec], drop_raw=True).collect()
+    again = provision.provision(spark, "prov_test", scratch + "/wh", [spec]).collect()
+    assert first == again and first[0].raw_rows == first[0].converted_rows == orders.count()
+    assert os.listdir(scratch + "/raw/orders")
