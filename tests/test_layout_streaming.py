@@ -129,3 +129,18 @@ def test_changelog_compaction_keeps_the_answer(spark, scratch):
     got = {r.url: r.views for r in latest_per_key(read_changelog(spark, root, schema), ["url"], ["views"], None).collect()}
     assert got == {"u": 3, "v": 5, "w": 2}
     assert sorted(os.listdir(root))[:1] == ["batch=0"] and any(n.startswith("compacted=") for n in os.listdir(root))
+
+
+def test_change_tail_latest_skips_existing_and_reads_new_shards_from_oldest(spark, scratch):
+    folder = scratch + "/tail"
+    os.makedirs(folder)
+    write_changes(folder, "change_records.parquet", [("e1", "INSERT", "1", "a", '{"v": 1}')])
+    assert jobs.change_feed_tail(spark, folder, start="latest").count() == 0
+    t_old = dt.datetime(2020, 1, 1, tzinfo=UTC)
+    rows = [("e2", "MODIFY", "s9", "2", t_old, '{"PK": {"S": "b"}, "SK": {"S": "x"}}', '{"v": 2}', None, 1, "NEW_IMAGE")]
+    cols = list(zip(*rows))
+    pq.write_table(pa.table({f.name: pa.array(list(c), f.type) for f, c in zip(CHANGE_SCHEMA, cols)}, schema=CHANGE_SCHEMA),
+                   os.path.join(folder, "change_records-2.parquet"))
+    got = [r.event_id for r in jobs.change_feed_tail(spark, folder, start="latest").collect()]
+    assert got == ["e2"]
+    assert sorted(r.event_id for r in jobs.change_feed_tail(spark, folder, start="oldest").collect()) == ["e1", "e2"]
