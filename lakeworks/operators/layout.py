@@ -61,6 +61,28 @@ def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index"
     return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
 
 
+def group_row_index(df: DataFrame, groups: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """Number rows 0.. within each group in ``order``, even when one group holds most rows.
+
+    Rows are range-partitioned on (groups, order), so a large group is split across many
+    tasks instead of landing in one.  Per (partition, group) the first row id and the row count
+    are aggregated (one row per partition and group), prefix sums over earlier partitions give
+    each piece its offset, and the pieces are numbered locally.
+    """
+    keys = [F.col(g) for g in groups]
+    ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    marked = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)]
+    gkeys = [f"_g{i}" for i in range(len(groups))]
+    pieces = (marked.select(F.col("_pid").alias("_p"), F.col("_mid"), *renamed)
+              .groupBy("_p", *gkeys).agg(F.min("_mid").alias("_start"), F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(*gkeys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    cond = [F.col("_pid") == F.col("_p")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, gkeys)]
+    j = marked.join(pieces, cond)
+    return j.select(*df.columns, (F.col("_offset") + F.col("_mid") - F.col("_start")).alias(name))
+
+
 def group_bounds(df: DataFrame, order: list[Column], group_rows: int, columns: list[str]) -> DataFrame:
     """Min and max (nulls ignored) of ``columns`` for consecutive groups of ``group_rows`` rows."""
     indexed = global_row_index(df, order)

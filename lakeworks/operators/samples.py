@@ -23,6 +23,17 @@ def measurement_lists(samples: DataFrame) -> DataFrame:
                       F.size("entries").cast("bigint").alias("sample_count"))
 
 
+def measurement_series(samples: DataFrame) -> DataFrame:
+    """Long form of the measurement lists: one row per non-null duration with its position in
+    its group's (recorded_at, sample_id) order.  A group holding most samples is numbered by
+    many tasks, so this form scales where one list per group cannot."""
+    from lakeworks.operators.layout import group_row_index
+
+    rows = samples.where(F.col("duration_ms").isNotNull()).select(*GROUP, "recorded_at", "sample_id", "duration_ms")
+    numbered = group_row_index(rows, GROUP, [F.col("recorded_at"), F.col("sample_id")])
+    return numbered.select(*GROUP, F.col("position").cast("bigint"), "duration_ms")
+
+
 def truncated_mean(c: Column) -> Column:
     """Mean of the non-null values truncated toward zero; null when there are none."""
     s, n = F.sum(c), F.count(c)

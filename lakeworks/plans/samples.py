@@ -20,6 +20,11 @@ def measurement_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.measurement_lists(_samples(spark, data_dir))
 
 
+def measurement_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sample with its position in its group's ordered list (the long form)."""
+    return samples.measurement_series(_samples(spark, data_dir))
+
+
 def cold_start_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Truncated mean start-up time per memory size and client method, exported as CSV."""
     report = samples.cold_start_report(_samples(spark, data_dir))
@@ -51,6 +56,12 @@ SELECT experiment, memory_size, test_method, item_size_kb, item_shape,
        CAST(count(duration_ms) AS BIGINT) AS sample_count
 FROM run_samples GROUP BY ALL
 """
+MEASUREMENT_SERIES_SQL = """
+SELECT experiment, memory_size, test_method, item_size_kb, item_shape,
+       row_number() OVER (PARTITION BY experiment, memory_size, test_method, item_size_kb, item_shape
+                          ORDER BY recorded_at, sample_id) - 1 AS position, duration_ms
+FROM run_samples WHERE duration_ms IS NOT NULL
+"""
 COLD_START_SQL = """
 SELECT memory_size AS memorySize,
   CAST(trunc(sum(duration_ms) FILTER (WHERE test_method = 'client') / count(duration_ms) FILTER (WHERE test_method = 'client')) AS BIGINT) AS client,

@@ -144,3 +144,14 @@ def test_change_tail_latest_skips_existing_and_reads_new_shards_from_oldest(spar
     got = [r.event_id for r in jobs.change_feed_tail(spark, folder, start="latest").collect()]
     assert got == ["e2"]
     assert sorted(r.event_id for r in jobs.change_feed_tail(spark, folder, start="oldest").collect()) == ["e1", "e2"]
+
+
+def test_group_row_index_splits_a_hot_group(spark):
+    # One group holds most rows; numbering must match a per-group row_number.
+    df = spark.range(0, 6000).select(F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 3).cast("string")).alias("g"),
+                                     (F.col("id") * 7919 % 6000).alias("v"))
+    df = df.unionByName(spark.createDataFrame([(None, 1), (None, 0)], "g string, v long"))
+    got = layout.group_row_index(df, ["g"], [F.col("v")]).select("g", "v", "position")
+    w = Window.partitionBy("g").orderBy("v")
+    want = df.select("g", "v", (F.row_number().over(w) - 1).alias("position"))
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
