@@ -83,3 +83,21 @@ def test_unwrap_and_latencies(spark):
     summary = notifications.latency_summary(notifications.latest_measurements(notifications.with_latencies(notifications.object_records(df))))
     got = {r.bucket: (r.measurements, r.s3_to_topic_mean) for r in summary.collect()}
     assert got == {"b1": (1, None), "b2": (2, 1500.0)}
+
+
+def test_quantiles_are_values_within_rank_tolerance(spark):
+    import random
+
+    rnd = random.Random(7)
+    values = {"hot": [rnd.randint(0, 10_000) for _ in range(5000)], "small": [5, 1, 3], "none": []}
+    rows = [(b, v) for b, vs in values.items() for v in vs] + [("none", None), ("small", None)]
+    df = spark.createDataFrame(rows, "bucket string, s3_to_consumer_ms long")
+    got = {r.bucket: r for r in notifications.latency_quantiles(df).collect()}
+    assert set(got) == {"hot", "small"}
+    for bucket in got:
+        v = sorted(values[bucket])
+        n = len(v)
+        assert got[bucket].samples == n
+        for q, x in [(0.5, got[bucket].p50_ms), (0.9, got[bucket].p90_ms), (0.99, got[bucket].p99_ms)]:
+            ranks = [i + 1 for i, y in enumerate(v) if y == x]
+            assert any(abs(r - q * n) <= max(1, 0.01 * n) for r in ranks)
