@@ -155,3 +155,30 @@ def test_group_row_index_splits_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy("v")
     want = df.select("g", "v", (F.row_number().over(w) - 1).alias("position"))
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+QUEUE_SCHEMA = pa.schema([("message_id", pa.string()), ("sent_at", pa.timestamp("us", tz="UTC")),
+                          ("received_at", pa.timestamp("us", tz="UTC")), ("receive_count", pa.int32()),
+                          ("body", pa.string()), ("attributes", pa.string())])
+
+
+def write_queue(folder, name, rows):
+    t = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    full = [(m, t, t, 1, body, attrs) for m, body, attrs in rows]
+    cols = list(zip(*full))
+    pq.write_table(pa.table({f.name: pa.array(list(c), f.type) for f, c in zip(QUEUE_SCHEMA, cols)}, schema=QUEUE_SCHEMA),
+                   os.path.join(folder, name))
+
+
+def test_message_totals_survive_a_restart(spark, scratch):
+    folder = scratch + "/queue"
+    os.makedirs(folder)
+    yes = '{"process_with_lambda":{"stringValue":"1","dataType":"String"}}'
+    write_queue(folder, "queue_messages.parquet", [("m1", '{"return": "failure"}', yes), ("m2", "{}", None)])
+    first = jobs.filtered_message_count(spark, folder).first()
+    assert (first.processed, first.discarded, first.received) == (1, 1, 2)
+    write_queue(folder, "queue_messages-2.parquet", [("m1", '{"return": "ok"}', yes), ("m3", "x", "junk")])
+    again = jobs.filtered_message_count(spark, folder).first()
+    assert (again.processed, again.discarded, again.received) == (2, 2, 4)
+    tally = {r.outcome: r.messages for r in jobs.outcome_tally_stream(spark, folder, max_files_per_trigger=1).collect()}
+    assert tally == {"failure": 3, "success": 1}
