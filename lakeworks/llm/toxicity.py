@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.common import Memo, unit_hash
+from lakeworks.llm.common import unit_hash
 from lakeworks.session import ship_package
 from lakeworks.sources.tables import load
 
@@ -33,14 +33,38 @@ TRAINING_ROWS = 4_000
 PASSAGE = 2
 BUCKETS, WIDTH, NGRAMS = 1 << 18, 4, (3, 4, 5, 6, 8)
 ROUNDS, EPOCHS, BATCH, RATE, SCALE = 4, 3, 64, 0.05, 10.0
+#: Documents whose new words are valued together, and words whose values a task remembers.
+BLOCK, REMEMBERED = 200, 500_000
 _MARKS = re.compile(r"[\W_]+")
 
 
-def subwords(word: str) -> np.ndarray:
-    """Buckets of the word, in lower case without punctuation, and of its character n-grams."""
-    marked = f"<{_MARKS.sub('', word.lower())}>"
-    grams = {marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1)} | {marked}
-    return np.fromiter((zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams), np.int32, len(grams))
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the character n-grams of all words, and the index of the word each belongs to.
+
+    Words are taken in lower case, without punctuation and with marks at both ends.
+    """
+    joined = "\n".join(f"<{_MARKS.sub('', w.lower())}>" for w in words)
+    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    owner, found, owners = np.cumsum(codes == 10), [], []
+    for n in NGRAMS:
+        last = len(codes) - n + 1
+        if last <= 0:
+            continue
+        mixed = np.full(last, n, np.uint64)
+        for k in range(n):
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + codes[k:last + k]
+        inside = (owner[:last] == owner[n - 1:]) & (codes[:last] != 10)
+        found.append((mixed[inside] >> np.uint64(29)) % np.uint64(BUCKETS))
+        owners.append(owner[:last][inside])
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(found).astype(np.int64), np.concatenate(owners)
+
+
+def word_values(words: list[str], parts: np.ndarray) -> np.ndarray:
+    """Mean part of each word's n-grams; 0 for a word without any."""
+    ids, owner = subwords(words)
+    return np.bincount(owner, parts[ids], len(words)) / np.maximum(1, np.bincount(owner, minlength=len(words)))
 
 
 def worst_passage(values: np.ndarray) -> tuple[int, float]:
@@ -53,12 +77,11 @@ def worst_passage(values: np.ndarray) -> tuple[int, float]:
     return start, float(means[start])
 
 
-def _start(bags: list[list[np.ndarray]], labels: np.ndarray) -> np.ndarray:
+def _start(texts: list[list[str]], labels: np.ndarray) -> np.ndarray:
     """First guess of each bucket's part: log-ratio of the shares of toxic and other texts that have it."""
     seen = np.zeros((2, BUCKETS))
-    for words, label in zip(bags, labels, strict=True):
-        if words:
-            seen[label, np.unique(np.concatenate(words))] += 1
+    for words, label in zip(texts, labels, strict=True):
+        seen[label, np.unique(subwords(words)[0])] += 1
     return np.log((seen[1] + 0.3) / (labels.sum() + 1)) - np.log((seen[0] + 1) / ((1 - labels).sum() + 2))
 
 
@@ -68,17 +91,18 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> tuple[np.ndarr
     bias = np.array([0.0, math.log(share / (1 - share))])
     if not len(labels) or labels.min() == labels.max():
         return np.zeros(BUCKETS), float(bias[1])
-    rng, known = np.random.default_rng(seed), Memo(subwords)
+    rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.05, (WIDTH, BUCKETS)).astype(np.float32)
     output = rng.normal(0, 0.5, (WIDTH, 2))
     seen_v, seen_o = np.full(vectors.shape, 1e-6, np.float32), np.full(output.shape, 1e-6)
-    texts = [[known[w] for w in dict.fromkeys(t.split())] for t in texts]
+    texts = [list(dict.fromkeys(t.split())) for t in texts]
     parts = _start(texts, labels)
     for _ in range(ROUNDS):
         passages = []
         for words in texts:
-            start, _ = worst_passage(np.array([parts[w].mean() for w in words]))
-            passages.append(words[start:start + PASSAGE])
+            start, _ = worst_passage(word_values(words, parts))
+            ids, owner = subwords(words[start:start + PASSAGE])
+            passages.append([ids[owner == k] for k in range(len(words[start:start + PASSAGE]))])
         for _ in range(EPOCHS):
             order = rng.permutation(len(passages))
             for at in range(0, len(order), BATCH):
@@ -88,7 +112,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> tuple[np.ndarr
                     continue
                 ids = np.concatenate([w for _, w, _ in words])
                 owner = np.repeat([i for i, _, _ in words], [len(w) for _, w, _ in words])
-                weights = np.repeat([SCALE / (len(w) * n) for _, w, n in words], [len(w) for _, w, _ in words])
+                weights = np.repeat([SCALE / (max(1, len(w)) * n) for _, w, n in words], [len(w) for _, w, _ in words])
                 hidden = np.stack([np.bincount(owner, v[ids] * weights, len(rows)) for v in vectors], 1)
                 scores = hidden @ output + bias
                 wrong = np.exp(scores - scores.max(1, keepdims=True))
@@ -117,18 +141,18 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(parts.astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = shared.value
-
-        def of_word(word: str) -> float:
-            return float(parts[subwords(word)].mean())
-
-        known = Memo(of_word)
+        parts, known = shared.value, {}
         for batch in batches:
             out = []
-            for text in batch.column(1).to_pylist():
-                words = dict.fromkeys((text or "").split())
-                odds = bias + worst_passage(np.fromiter(map(known.__getitem__, words), np.float64, len(words)))[1]
-                out.append(1 / (1 + math.exp(-max(-500.0, min(500.0, odds)))))
+            for at in range(0, batch.num_rows, BLOCK):
+                texts = [list(dict.fromkeys((t or "").split())) for t in batch.column(1).slice(at, BLOCK).to_pylist()]
+                if len(known) > REMEMBERED:
+                    known.clear()
+                new = list({w for words in texts for w in words if w not in known})
+                known.update(zip(new, word_values(new, parts).tolist(), strict=True))
+                for words in texts:
+                    odds = bias + worst_passage(np.fromiter(map(known.__getitem__, words), np.float64, len(words)))[1]
+                    out.append(1 / (1 + math.exp(-max(-500.0, min(500.0, odds)))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.float64())], ["doc_id", "score"])
 
     source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
