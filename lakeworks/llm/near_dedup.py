@@ -41,13 +41,28 @@ def node_of(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def with_shingles(df: DataFrame, text: str, name: str) -> DataFrame:
-    """``df`` with the distinct shingle hashes of column ``text``."""
-    words = F.split(F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE)), "[\\x20\\x09-\\x0D]+")
-    hashed = df.withColumn("_w", F.transform(words, lambda w: F.xxhash64(w)))
-    starts = F.slice("_w", F.lit(1), F.greatest(F.size("_w") - (WORDS - 1), F.lit(1)))
-    shingles = F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get("_w", i + k) for k in range(1, WORDS)]))
-    return hashed.withColumn(name, F.array_distinct(shingles)).drop("_w")
+def shingles(text: Column) -> Column:
+    """The distinct shingle hashes of a text.
+
+    One-element arrays bind what is used in every step; the optimizer would else repeat it there.
+    """
+    words = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE)), "[\\x20\\x09-\\x0D]+")
+    bound = F.array(F.transform(words, lambda w: F.xxhash64(w)))
+
+    def of(w: Column) -> Column:
+        starts = F.slice(w, F.lit(1), F.greatest(F.size(w) - (WORDS - 1), F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, WORDS)])))
+
+    return F.transform(bound, of)[0]
+
+
+def similarity(one: Column, two: Column) -> Column:
+    """Jaccard similarity of two texts' shingles."""
+    def of(sets: Column) -> Column:
+        common = F.size(F.array_intersect(sets["s"], sets["t"]))
+        return common / (F.size(sets["s"]) + F.size(sets["t"]) - common)
+
+    return F.transform(F.array(F.struct(shingles(one).alias("s"), shingles(two).alias("t"))), of)[0]
 
 
 def _mix(x: np.ndarray, salt: int) -> np.ndarray:
@@ -140,9 +155,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts reach the similarity."""
     one = texts.select(F.col("node").alias("a"), F.col("text").alias("_one"))
     two = texts.select(F.col("node").alias("b"), F.col("text").alias("_two"))
-    both = with_shingles(with_shingles(pairs.join(one, "a").join(two, "b"), "_one", "_s"), "_two", "_t").select("a", "b", "_s", "_t")
-    common = both.withColumn("_c", F.size(F.array_intersect("_s", "_t")))
-    return common.where(F.col("_c") >= SIMILAR * (F.size("_s") + F.size("_t") - F.col("_c"))).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(similarity(F.col("_one"), F.col("_two")) >= SIMILAR).select("a", "b")
 
 
 def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,7 +163,7 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     source = source.withColumn("node", node_of(F.col("text")))
-    shingled = with_shingles(source, "text", "shingles").select("doc_id", "node", "shingles")
+    shingled = source.select("doc_id", "node", shingles(F.col("text")).alias("shingles"))
     keys = saved(shingled.mapInArrow(_bands, "doc_id bigint, node binary, bands array<bigint>"))
     nodes = keys.groupBy("node").agg(F.first("bands").alias("bands"))
     seats = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
