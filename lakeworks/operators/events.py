@@ -76,10 +76,21 @@ def split_views(views: DataFrame) -> DataFrame:
     })
 
 
+def strict_json(text: Column) -> Column:
+    """The text if it is one JSON value by the standard, else null.
+
+    Spark's reader takes single quotes by default and ignores what follows the first value; a mark
+    set behind the text in an array shows whether the text really ended there.
+    """
+    mark = "end of text"
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(parts) == 2) & (parts[1] == mark), text)
+
+
 def attribute_matches(attributes: Column, name: str = "process_with_lambda", values: tuple = ("1",)) -> Column:
     """True when the attribute JSON has ``name`` (exact case) whose stringValue is a JSON string
     in ``values``; null, unparseable or differently cased attributes give false, never null."""
-    entry = F.from_json(attributes, "map<string,string>")[name]
+    entry = F.from_json(strict_json(attributes), "map<string,string>")[name]
     value = F.get_json_object(entry, "$.stringValue")
     is_string = entry.rlike(r'"stringValue"\s*:\s*"')
     return F.coalesce(value.isin(list(values)) & is_string, F.lit(False))
@@ -88,7 +99,7 @@ def attribute_matches(attributes: Column, name: str = "process_with_lambda", val
 def outcome(body: Column) -> Column:
     """'failure' when the body is not a JSON object, has no top-level 'return' key, or its
     'return' is exactly the string 'failure'; otherwise 'success' (also 'Failure' or null)."""
-    fields = F.from_json(body, "map<string,string>")
+    fields = F.from_json(strict_json(body), "map<string,string>")
     has_return = F.coalesce(F.map_contains_key(fields, "return"), F.lit(False))
     is_failure = F.coalesce(fields["return"] == "failure", F.lit(False))
     return F.when(~has_return | is_failure, "failure").otherwise("success")

@@ -94,7 +94,7 @@ def best_match(probe: str, names: list[str], cutoff: float) -> tuple[str, float]
     """Most similar name by the Ratcliff-Obershelp ratio (candidate first), ties to the greater
     name; None when no score reaches ``cutoff``."""
     best = None
-    m = difflib.SequenceMatcher(None)
+    m = difflib.SequenceMatcher(None, autojunk=False)
     m.set_seq2(probe)
     for name in names:
         m.set_seq1(name)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from decimal import Decimal, InvalidOperation
+from decimal import Context, Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,6 +28,9 @@ NOT_EXISTS = "attribute_not_exists(PK)"
 SEED = "__SEED__"
 INDEX_KEYS = ("GSI1PK", "GSI1SK")
 
+#: Wide enough that sums of the 38-digit numbers of a key-value store are never rounded.
+_EXACT = Context(prec=400)
+
 
 def _with_existence(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     present = snapshot.select(*KEY).distinct().withColumn("existed", F.lit(True))
@@ -105,7 +108,7 @@ def _apply_one(state: dict | None, pk: str, sk: str, action: str, attrs: dict, c
             if _tag(v) != "N" or _tag(cur) != "N":
                 return state, "add_non_number"
             try:
-                item[k] = {"N": _number_text(Decimal(str(cur["N"])) + Decimal(str(v["N"])))}
+                item[k] = {"N": _number_text(_EXACT.add(Decimal(str(cur["N"])), Decimal(str(v["N"]))))}
             except (InvalidOperation, TypeError):
                 return state, "add_non_number"
     for k in INDEX_KEYS:

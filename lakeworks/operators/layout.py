@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.session import stored
+
 ROW_COUNT_LIMIT = "parquet.block.row.count.limit"
 MICROS = "TIMESTAMP_MICROS"
 
@@ -42,36 +44,37 @@ def clustered_write(df: DataFrame, path: str, sort_columns: list[str], group_row
             spark.conf.set(key, before)
 
 
+def _ranged(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` dealt into sorted ranges of ``order``, with range ``_pid`` and increasing ``_mid``.
+
+    Range boundaries are sampled anew in each run of a plan, so the result is stored once and all
+    counts and numbers come from that copy.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
+
+
 def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index") -> DataFrame:
     """Number rows 0.. in a total order without pulling them into one partition.
 
-    Rows are range-partitioned on ``order`` and sorted inside each partition; each row gets
-    its partition id and its index inside it.  Per-partition row counts (taken from the same
-    range partitioning, without the sort) give exclusive prefix offsets that are broadcast back,
-    so the only single-partition step works on one row per partition.
+    Each row gets its place in its sorted range plus the number of rows in earlier ranges; the only
+    single-partition step works on one row per range.
     """
-    ranged = df.repartitionByRange(*order)
-    counts = ranged.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_pid", "_offset")
-    local = (ranged.sortWithinPartitions(*order)
-             .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
+    ranged = _ranged(df, order)
+    pieces = ranged.groupBy(F.col("_pid").alias("_p")).agg(F.min("_mid").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    out = ranged.join(F.broadcast(offsets), F.col("_pid") == F.col("_p"))
+    return out.select(*df.columns, (F.col("_offset") + F.col("_mid") - F.col("_start")).alias(name))
 
 
 def group_row_index(df: DataFrame, groups: list[str], order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 0.. within each group in ``order``, even when one group holds most rows.
 
-    Rows are range-partitioned on (groups, order), so a large group is split across many
-    tasks instead of landing in one.  Per (partition, group) the first row id and the row count
-    are aggregated (one row per partition and group), prefix sums over earlier partitions give
-    each piece its offset, and the pieces are numbered locally.
+    Rows are dealt into ranges of (groups, order), so a large group is split across many tasks.
+    Each range holds one run of a group; prefix sums over earlier ranges give each run its offset.
     """
-    keys = [F.col(g) for g in groups]
-    ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    marked = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    marked = _ranged(df, [*[F.col(g) for g in groups], *order])
     renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)]
     gkeys = [f"_g{i}" for i in range(len(groups))]
     pieces = (marked.select(F.col("_pid").alias("_p"), F.col("_mid"), *renamed)

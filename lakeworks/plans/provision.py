@@ -30,7 +30,10 @@ def _quote(name: str) -> str:
 
 
 def provision(spark: SparkSession, database: str, location: str, specs: list[TableSpec], drop_raw: bool = False) -> DataFrame:
-    """Create the database, declare raw tables, convert each once to Parquet, report counts."""
+    """Create the database, declare raw tables, convert each once to Parquet, report counts.
+
+    Malformed lines are kept in ``quarantine/<table>`` and the counts in ``manifest`` below ``location``.
+    """
     db = _quote(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location.rstrip('/')}/_database'")
     manifest = []
@@ -39,7 +42,8 @@ def provision(spark: SparkSession, database: str, location: str, specs: list[Tab
         ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in spec.schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {raw_table} ({ddl}) USING csv "
                   f"OPTIONS (path '{spec.raw_path}', sep '|', quote '', header 'false', mode 'PERMISSIVE')")
-        rows, _ = delimited.read(spark, spec.raw_path, spec.schema)
+        rows, malformed = delimited.read(spark, spec.raw_path, spec.schema)
+        malformed.write.mode("overwrite").parquet(f"{location.rstrip('/')}/quarantine/{spec.name}")
         target = f"{location.rstrip('/')}/{spec.name}"
         parts: list[str] = []
         if spec.partition_date:
@@ -62,7 +66,9 @@ def provision(spark: SparkSession, database: str, location: str, specs: list[Tab
         n = converted.count()
         pc = converted.select(*parts).distinct().count() if parts else 0
         manifest.append((spec.name, raw_rows, n, pc))
-    return spark.createDataFrame(manifest, "table_name string, raw_rows bigint, converted_rows bigint, partition_count bigint")
+    counts = spark.createDataFrame(manifest, "table_name string, raw_rows bigint, converted_rows bigint, partition_count bigint")
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{location.rstrip('/')}/manifest")
+    return counts
 
 
 def run_sql(spark: SparkSession, query: str, database: str | None = None, args: dict | None = None,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[int] = set()
 
@@ -32,3 +32,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("lakeworks", os.path.relpath(full, root)))
     sc.addPyFile(path)
     _SHIPPED.add(id(sc))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The files go to the folder named by ``spark.checkpoint.dir``, which all executors share, so
+    the loss of an executor does not lose them.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint()

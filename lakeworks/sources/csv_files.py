@@ -13,8 +13,9 @@ def write_report(report: DataFrame, path: str, sep: str = SEP) -> None:
     A report has one row per reported key (a few hundred at most), so a single output file
     is the useful shape; nulls are written as empty fields.
     """
-    report.coalesce(1).write.mode("overwrite").option("sep", sep).option("header", True) \
-        .option("nullValue", "").option("emptyValue", "").csv(path)
+    (report.coalesce(1).write.mode("overwrite").option("sep", sep).option("header", True)
+        .option("nullValue", "").option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_report(spark: SparkSession, path: str, sep: str = SEP) -> DataFrame:
@@ -26,4 +27,5 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, sep: str = S
     """Export a table as header-carrying CSV partitions ``partition_col=value``."""
     (df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col)
         .option("sep", sep).option("header", True).option("quoteAll", quote_all)
-        .option("nullValue", "").option("emptyValue", "").csv(path))
+        .option("nullValue", "").option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

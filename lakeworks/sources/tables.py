@@ -7,6 +7,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeworks.sources.storage import is_dir
+
 UTC = "UTC"
 
 _session_hooks: list = []
@@ -49,15 +51,19 @@ def load(spark: SparkSession, data_dir: str, name: str, columns: list[str] | Non
 def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream with its declared (batch-read) schema.
 
-    The folder is watched and only files named like the table are taken, so new files of the
-    table dropped into the folder are picked up by later micro-batches.
+    A table stored as a folder of files is watched itself.  For a table in one file its parent is
+    watched and only files named like the table are taken.  Either way later micro-batches pick up
+    new files.
     """
     use_utc(spark)
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    folder = is_dir(spark, path)
+    if not folder:
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path if folder else data_dir)
 
 
 def work_root(spark: SparkSession) -> str:
