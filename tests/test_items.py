@@ -67,15 +67,14 @@ def test_typed_binaries_round_trip(spark):
 
 def test_client_totals(spark):
     rows = [
-        ("CLIENT#123", "PROFILE", item("CLIENT#123", "PROFILE")),
-        ("CLIENT#ABC", "PROFILE", item("CLIENT#ABC", "PROFILE")),
-        ("CLIENT#123", "TX#a", item("CLIENT#123", "TX#a", total={"N": "3"})),
-        ("CLIENT#123", "TX#b", item("CLIENT#123", "TX#b", total={"N": "3"})),
-        ("CLIENT#123", "TX#c", item("CLIENT#123", "TX#c", total={"N": "3"})),
-        ("CLIENT#123", "TX#d", item("CLIENT#123", "TX#d", total={"S": "3"})),
+        ("CLIENT#idle", "PROFILE", item("CLIENT#idle", "PROFILE")),
+        ("CLIENT#busy", "PROFILE", item("CLIENT#busy", "PROFILE")),
+        ("CLIENT#busy", "TX#first", item("CLIENT#busy", "TX#first", total={"N": "4.25"})),
+        ("CLIENT#busy", "TX#refund", item("CLIENT#busy", "TX#refund", total={"N": "-0.5"})),
+        ("CLIENT#busy", "TX#text", item("CLIENT#busy", "TX#text", total={"S": "11"})),
     ]
     got = {r.pk: (r.total_sum, r.tx_count, r.skipped_tx) for r in items.client_totals(spark.createDataFrame(rows, ITEMS)).collect()}
-    assert got == {"CLIENT#123": (Decimal("9.00"), 3, 1), "CLIENT#ABC": (Decimal("0.00"), 0, 0)}
+    assert got == {"CLIENT#busy": (Decimal("3.75"), 2, 1), "CLIENT#idle": (Decimal("0.00"), 0, 0)}
 
 
 REQ = "update_id long, pk string, sk string, action string, attributes string, condition string"

@@ -12,9 +12,8 @@ from lakeworks.plans import filter_table
 from lakeworks.streaming import jobs
 
 UTC = dt.timezone.utc
-# The six template rows of the filter table, each at 04:00 UTC.
-TEMPLATES = [("blue", "3.33", 1), ("blue", "7.00", 2), ("gray", "8.25", 3), ("gray", "7.30", 4), ("red", "20000.65", 5),
-             ("blue", "3000000.00", 6)]
+# Category, number and day of October, each at 04:00 UTC.
+TEMPLATES = [("blue", "1.50", 1), ("red", "8.24", 1), ("gray", "95.10", 2), ("blue", "4.00", 3), ("blue", "640.00", 4), ("gray", "0.75", 5)]
 
 
 def filter_rows(spark):
@@ -25,10 +24,10 @@ def filter_rows(spark):
 def test_filters_on_template_rows(spark):
     t = filter_rows(spark)
     bound = "2022-10-03T17:00:00+12:00"
-    assert sorted(r.number for r in filter_table.filter_category_equal(t).collect()) == [Decimal("3.33"), Decimal("7.00"), Decimal("3000000.00")]
+    assert sorted(r.number for r in filter_table.filter_category_equal(t).collect()) == [Decimal("1.50"), Decimal("4.00"), Decimal("640.00")]
     assert {r.category for r in filter_table.filter_category_in(t).collect()} == {"red", "gray"}
-    assert sorted(r.number for r in filter_table.filter_amount_bound(t, Decimal("8.24")).collect()) == [Decimal("3.33"), Decimal("7.00"), Decimal("7.30")]
-    assert filter_table.filter_instant_bound(t, bound).count() == 3
+    assert sorted(r.number for r in filter_table.filter_amount_bound(t, Decimal("8.24")).collect()) == [Decimal("0.75"), Decimal("1.50"), Decimal("4.00"), Decimal("8.24")]
+    assert filter_table.filter_instant_bound(t, bound).count() == 4
     assert filter_table.filter_instant_and_category(t, bound, "blue").count() == 2
 
 
@@ -51,7 +50,7 @@ def test_global_row_index_matches_row_number(spark):
 def test_skipping_report_and_clustered_write(spark, scratch):
     t = filter_rows(spark)
     report = {(r.layout, r.predicate): (r.groups_total, r.groups_read) for r in filter_table.skipping_report(t, group_rows=2).collect()}
-    # sorted: [blue 3.33, blue 7, blue 3e6] [gray 8.25, gray 7.30]... grouped by twos.
+    # Sorted and grouped by twos: [blue, blue] [blue, gray] [gray, red].
     assert report[("sorted", "none")] == (3, 3)
     assert report[("sorted", "equal")] == (3, 2)
     back = filter_table.clustered_write(t, scratch + "/clustered", group_rows=2)
