@@ -7,8 +7,10 @@ one hash a shingle and a few darts a coordinate, whatever the text's length.  Tw
 coordinate with the probability of the texts' Jaccard similarity (weighted, if weights are given).
 
 Documents that agree in a whole band of coordinates are compared exactly, each with one leader of its
-bucket; buckets that still hold several classes are compared again until no class can be joined.
-Equal texts are one node from the start, so their number never matters.
+bucket.  The first leader is the text that shares the most buckets with others: the original among edited
+copies, which may be less like each other than like it.  Buckets that still hold several classes get
+another leader, until several turns in a row join no classes.  So a turn compares at most as many pairs as
+there are seats in buckets.  Equal texts are one node from the start, so their number never matters.
 
 Defined results: a null text counts as empty, empty texts form one class, and a text under five words is
 one shingle.  A class is named by its smallest document id (nulls last), whose first row stays.  An empty
@@ -32,6 +34,8 @@ WORDS, SIMILAR = 5, 0.8
 #: 26 bands of 5 coordinates find a pair of similarity 0.8 with a probability of 0.9999.
 BANDS, ROWS = 26, 5
 COORDINATES = BANDS * ROWS
+#: Turns without a new link after which the search ends.
+IDLE_TURNS = 2
 #: Shingles worked on together, and the width of the first rank range.
 BLOCK, FIRST = 400_000, 1 / 32
 
@@ -167,29 +171,30 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     keys = saved(shingled.mapInArrow(_bands, "doc_id bigint, node binary, bands array<bigint>"))
     nodes = keys.groupBy("node").agg(F.first("bands").alias("bands"))
     seats = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    crowded = seats.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    crowded = seats.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     seats = saved(seats.join(crowded, ["band", "bucket"]))
     texts = source.join(seats.select("node").distinct(), "node", "left_semi")
     texts = saved(texts.groupBy("node").agg(F.first("text").alias("text")))
-    roots, links, tried = None, None, None
-    while True:
-        placed = seats.withColumn("root", F.col("node")) if roots is None else seats.join(roots, "node", "left").withColumn(
+    central = seats.groupBy("node").agg(F.sum("n").alias("turn"))
+    roots, links, tried, turn, idle = None, None, None, 0, 0
+    while idle < IDLE_TURNS:
+        placed = seats.join(central, "node") if turn == 0 else seats.withColumn("turn", F.xxhash64("node", F.lit(turn)))
+        placed = placed.withColumn("root", F.col("node")) if roots is None else placed.join(roots, "node", "left").withColumn(
             "root", F.coalesce("root", "node"))
-        leaders = placed.groupBy("band", "bucket").agg(F.min(F.struct("root", "node")).alias("lead"))
-        pairs = placed.join(leaders, ["band", "bucket"]).where(F.col("root") != F.col("lead.root"))
-        pairs = pairs.groupBy("root", "lead.root").agg(F.min(F.struct(F.col("node").alias("a"), F.col("lead.node").alias("b"))).alias("p")).select("p.*") \
-            if roots is not None else pairs.select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
+        leaders = placed.groupBy("band", "bucket").agg(F.max(F.struct("turn", "node", "root")).alias("lead"))
+        pairs = placed.join(leaders, ["band", "bucket"]).where(F.col("root") != F.col("lead.root")).select(
+            F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = saved(pairs)
+        turn, idle = turn + 1, idle + 1
         if pairs.isEmpty():
-            break
-        found = saved(_similar(pairs, texts))
-        if found.isEmpty():
-            break
+            continue
         tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
+        found = saved(_similar(pairs, texts))
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            roots, idle = components(links), 0
     named = keys.select("doc_id", "node")
     named = named.withColumn("root", F.col("node")) if roots is None else named.join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))

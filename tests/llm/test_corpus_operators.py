@@ -70,6 +70,19 @@ def test_near_copies_form_one_class_and_other_texts_stay_alone(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
+def test_copies_less_like_each_other_than_their_original_form_one_class(spark):
+    base, rng, texts = words(300, 5).split(), random.Random(6), []
+    for copy in range(40):
+        # Five changed words leave 84 % of the shingles in common with the original, 71 % with another copy.
+        edited = list(base)
+        for place in rng.sample(range(1, 29), 5):
+            edited[place * 10] = f"changed{copy}x{place}"
+        texts.append(" ".join(edited))
+    docs = frame(spark, [*texts, " ".join(base), words(300, 7)])
+    got = {r.doc_id: r.class_id for r in near_dedup.near_classes(docs).collect()}
+    assert got == {**dict.fromkeys(range(41), 0), 41: 41}
+
+
 def test_dart_signatures_agree_like_weighted_jaccard():
     rng = np.random.default_rng(2)
     a = rng.integers(1, 1 << 62, 600)
