@@ -54,10 +54,66 @@ def top_urls(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "url", F.col("views").cast("bigint"))
 
 
-def unique_clients(views: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients per url (HyperLogLog++), exact below the sketch's small range."""
-    return (views.where(F.col("url").isNotNull())
-            .groupBy("url").agg(F.approx_count_distinct("client_id", rsd).cast("bigint").alias("unique_clients")))
+def unique_clients(views: DataFrame) -> DataFrame:
+    """Distinct non-null clients per url.
+
+    The (url, client) pairs are made distinct first, so a URL with most of the views is spread over
+    all tasks and reaches the final count as one partial count per task.
+    """
+    pairs = views.where(F.col("url").isNotNull()).select("url", "client_id").distinct()
+    return pairs.groupBy("url").agg(F.count("client_id").alias("unique_clients"))
+
+
+def count_after_pause(batch: DataFrame, seen: DataFrame | None, pause_us: int) -> DataFrame:
+    """Fold each view identity of ``batch`` over its arrivals: (url, time, client_id, last_us, counted).
+
+    An arrival counts when its identity was never counted or was last counted at least ``pause_us``
+    microseconds before.  ``seen`` has the identities counted so far with ``last_us``.
+    """
+    none = F.lit(None).cast("bigint")
+    rows = batch.where(F.col("url").isNotNull()).select(*IDENTITY, F.unix_micros("arrived_at").alias("at"), none.alias("last_us"))
+    if seen is not None:
+        rows = rows.unionByName(seen.select(*IDENTITY, none.alias("at"), "last_us"))
+    views = rows.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("at")).alias("arrivals"), F.max("last_us").alias("last_us"))
+    start = F.struct(F.col("last_us"), F.lit(0).cast("bigint").alias("counted"))
+    folded = F.aggregate("arrivals", start, lambda s, at: F.when(
+        s["last_us"].isNull() | (at - s["last_us"] >= pause_us),
+        F.struct(at.alias("last_us"), (s["counted"] + 1).alias("counted"))).otherwise(s))
+    return views.where(F.size("arrivals") > 0).select(*IDENTITY, folded.alias("f")).select(*IDENTITY, "f.*")
+
+
+def usable_views(views: DataFrame) -> DataFrame:
+    """Distinct view identities that pass the quarantine checks, with ``view_time``."""
+    return split_views(views).where(F.col("reason").isNull()).select(*IDENTITY, "view_time").distinct()
+
+
+def daily_views(views: DataFrame) -> DataFrame:
+    """Views and distinct readers per UTC day and url of ``usable_views``."""
+    per_reader = views.groupBy(F.to_date("view_time").alias("day"), "url", "client_id").agg(F.count(F.lit(1)).alias("views"))
+    return per_reader.groupBy("day", "url").agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("readers"))
+
+
+def reader_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client in ``usable_views``; a pause of more than ``gap_minutes`` starts a new one.
+
+    Views are first joined to stretches within one client and day, then the stretches to visits, so
+    that the views of a very active client are spread over many tasks.
+    """
+    gap = gap_minutes * 60_000_000
+    rows = views.withColumns({"at": F.unix_micros("view_time"), "day": F.to_date("view_time")})
+    within = Window.partitionBy("client_id", "day").orderBy("at")
+    rows = rows.withColumn("pause", F.col("at") - F.lag("at").over(within))
+    rows = rows.withColumn("stretch", F.count_if(F.col("pause") > gap).over(within))
+    stretches = rows.groupBy("client_id", "day", "stretch").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    across = Window.partitionBy("client_id").orderBy("first")
+    stretches = stretches.withColumn("pause", F.col("first") - F.lag("last").over(across))
+    stretches = stretches.select("client_id", "day", "stretch", (F.count_if(F.col("pause") > gap).over(across) + 1).alias("visit"))
+    visits = rows.join(stretches, ["client_id", "day", "stretch"]).groupBy("client_id", "visit", "url").agg(
+        F.count(F.lit(1)).alias("views"), F.min("at").alias("first"), F.max("at").alias("last"))
+    return visits.groupBy("client_id", "visit").agg(
+        F.timestamp_micros(F.min("first")).alias("started_at"), F.timestamp_micros(F.max("last")).alias("ended_at"),
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("pages"),
+        F.min(F.struct("first", "url"))["url"].alias("entry_url"), F.min(F.struct(-F.col("last"), "url"))["url"].alias("exit_url"))
 
 
 def quarantine_reason(url: Column, client: Column, time: Column) -> Column:

@@ -65,11 +65,7 @@ def folder_sizes(objects: DataFrame) -> DataFrame:
     Each key is expanded to its ancestor folders and the totals are a grouped sum, combined
     map-side, so a bucket or folder holding a large share of the keys is no hot spot.
     """
-    parts = F.split(F.col("key"), "/", -1)
-    depth = F.size(parts) - 1
-    folders = F.transform(F.sequence(F.lit(0), depth),
-                          lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))
-    ex = objects.select("bucket", "key", "size", F.explode(folders).alias("folder"))
+    ex = objects.select("bucket", "key", "size", F.explode(_folders(F.col("key"))).alias("folder"))
     inside = F.col("folder") != F.col("key")
     return ex.groupBy("bucket", "folder").agg(
         F.count_if(inside).cast("bigint").alias("objects"),
@@ -77,6 +73,20 @@ def folder_sizes(objects: DataFrame) -> DataFrame:
     )
 
 
+def _folders(key: Column) -> Column:
+    """'' and each '/'-ended prefix of a key."""
+    parts = F.split(key, "/", -1)
+    return F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
+                       lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))
+
+
+def folder_growth(objects: DataFrame) -> DataFrame:
+    """Objects and bytes last written under every folder on each UTC day."""
+    added = objects.select("bucket", "key", "size", F.to_date("last_modified").alias("day"), F.explode(_folders(F.col("key"))).alias("folder"))
+    return added.where("folder <> key").groupBy("bucket", "folder", "day").agg(
+        F.count(F.lit(1)).alias("objects_added"), F.sum("size").alias("bytes_added"))
+
+
 def regional_edge_caches(locations: DataFrame, suffix: str = "#regional-edge-caches") -> DataFrame:
     hit = F.exists(F.col("tags"), lambda t: F.coalesce(t["id"].endswith(suffix), F.lit(False)))
     return locations.where(F.coalesce(hit, F.lit(False)))

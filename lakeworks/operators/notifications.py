@@ -115,9 +115,9 @@ def latency_quantiles(measurements: DataFrame, accuracy: int = 10_000) -> DataFr
     return out.select("bucket", "samples", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50_ms", "p90_ms", "p99_ms"])])
 
 
-def stream_latency_stats(records: DataFrame) -> DataFrame:
-    """Per bucket: number of object records and mean/min/max of s3_to_consumer_ms."""
+def stream_latency_stats(records: DataFrame, keys: tuple[str, ...] = ("bucket",)) -> DataFrame:
+    """Per group: number of object records and mean/min/max of s3_to_consumer_ms."""
     c = F.col("s3_to_consumer_ms")
-    return records.groupBy("bucket").agg(
+    return records.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("records"), F.avg(c).cast("double").alias("s3_to_consumer_mean"),
         F.min(c).alias("s3_to_consumer_min"), F.max(c).alias("s3_to_consumer_max"))

@@ -124,26 +124,46 @@ def alt_text_generation(spark: SparkSession, data_dir: str, model: Callable[[str
 
 def alt_text_cycle(spark: SparkSession, data_dir: str, model: Callable[[str, str, str], str],
                    asset_folders: list[str] = ASSET_FOLDERS) -> DataFrame:
-    """Discovery, captioning and rewriting end to end; each stage publishes its output and a
-    restarted run continues from the last published stage."""
+    """Discovery, captioning and rewriting end to end; return the rewritten corpus.
+
+    Each run continues from what earlier ones published, so new articles are picked up and a stopped
+    run loses nothing."""
     ws = job_dir(spark, "alt_text_cycle", data_dir)
-    docs = _corpus(spark, data_dir)
-    stages = ws + "/stages"
-    done = set(storage.child_dirs(spark, stages))
-    if "discovered" not in done or storage.latest_version(spark, f"{stages}/discovered") is None:
-        ledger = _ledger(spark, data_dir)
-        new = discover(spark, docs, _inventory(spark, data_dir), ledger, asset_folders, False, ws)
-        storage.publish(ledger.unionByName(new), f"{stages}/discovered", version=0)
-    discovered = storage.read_latest(spark, f"{stages}/discovered")
-    if storage.latest_version(spark, f"{stages}/captioned") is None:
-        d.caption_pending(discovered, docs, model).write.mode("overwrite").parquet(ws + "/captions")
-        captions = spark.read.parquet(ws + "/captions")
-        storage.publish(d.apply_captions(discovered, captions), f"{stages}/captioned", version=0)
-    captioned = storage.read_latest(spark, f"{stages}/captioned")
-    if storage.latest_version(spark, f"{stages}/rewritten") is None:
-        storage.publish(d.rewrite_articles(docs, captioned), f"{stages}/rewritten", version=0)
-        storage.publish(d.mark_updated(captioned, docs), f"{stages}/ledger", version=0)
-    return storage.read_latest(spark, f"{stages}/rewritten")
+    return continue_alt_text(spark, _corpus(spark, data_dir), _inventory(spark, data_dir), _ledger(spark, data_dir), model, ws, asset_folders)
+
+
+LINK = ["article_path", "rel_img_path"]
+
+
+def model_answers(spark: SparkSession, ws: str) -> DataFrame:
+    """The model's answers of all runs in ``ws``, one per link."""
+    path = ws + "/answers"
+    rows = spark.read.schema(d.CAPTION_SCHEMA).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], d.CAPTION_SCHEMA)
+    return rows.where(F.col("alt_text").isNotNull()).groupBy(*LINK).agg(F.min("alt_text").alias("alt_text"))
+
+
+def continue_alt_text(spark: SparkSession, docs: DataFrame, inventory: DataFrame, ledger: DataFrame,
+                      model: Callable[[str, str, str], str], ws: str, asset_folders: list[str] = ASSET_FOLDERS) -> DataFrame:
+    """One alt-text run over the articles ``docs``, from the ledger that the last run in ``ws`` published.
+
+    ``ledger`` is the start of the first run.  Answers are stored before they are used, and a link with
+    an answer is never sent to the model again.  Articles get the new links of earlier runs as well,
+    since they arrive with the old ones.
+    """
+    def publish(changed: DataFrame) -> DataFrame:
+        return spark.read.parquet(storage.publish(changed, ws + "/ledger"))
+
+    last = storage.read_latest(spark, ws + "/ledger")
+    ledger = ledger.dropDuplicates(LINK) if last is None else last
+    ledger = publish(ledger.unionByName(discover(spark, docs, inventory, ledger, asset_folders, False, ws)))
+    pending = ledger.where(F.col("status") == d.INFERENCE_REQUIRED).join(docs.select(F.col("path").alias("article_path")), "article_path", "left_semi")
+    unanswered = pending.join(model_answers(spark, ws), LINK, "left_anti")
+    d.caption_pending(unanswered, docs, model).write.mode("append").parquet(ws + "/answers")
+    ledger = publish(d.apply_captions(ledger, model_answers(spark, ws).join(pending, LINK, "left_semi")))
+    relinked = F.when((F.col("status") == d.UPDATED) & F.col("new_link_md").isNotNull(), d.READY_TO_UPDATE).otherwise(F.col("status"))
+    corpus = storage.publish(d.rewrite_articles(docs, ledger.withColumn("status", relinked)), ws + "/corpus")
+    publish(d.mark_updated(ledger, docs))
+    return spark.read.parquet(corpus)
 
 
 # Reference SQL for DuckDB over tables registered under their names.

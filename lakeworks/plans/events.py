@@ -6,9 +6,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.operators import events
-from lakeworks.sources import ledger, storage
+from lakeworks.sources import ledger, partitioned, storage
 from lakeworks.sources.tables import job_dir, load, table_path
 
 
@@ -62,17 +63,41 @@ def top_urls(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return events.top_urls(events.exact_view_counts(events.view_identities(_views(spark, data_dir))), k)
 
 
-def view_uniques_approx(spark: SparkSession, data_dir: str, exact_below: int = 1000) -> DataFrame:
-    """Distinct clients per URL: a HyperLogLog++ estimate (1% standard error), made exact for
-    URLs whose estimate is below ``exact_below``."""
-    views = _views(spark, data_dir)
-    approx = events.unique_clients(views)
-    small = approx.where(F.col("unique_clients") < exact_below).select("url")
-    exact = (views.join(small, "url", "left_semi").where(F.col("client_id").isNotNull())
-             .select("url", "client_id").distinct().groupBy("url").agg(F.count(F.lit(1)).alias("exact")))
-    return approx.join(exact, "url", "left").select(
-        "url", F.coalesce("exact", F.when(F.col("unique_clients") < exact_below, F.lit(0)), "unique_clients")
-        .cast("bigint").alias("unique_clients"))
+def view_uniques_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clients per URL.  Small URLs need exact counts, so all are counted exactly."""
+    return events.unique_clients(_views(spark, data_dir))
+
+
+DAILY_VIEWS = T.StructType([T.StructField("url", T.StringType()), T.StructField("views", T.LongType()),
+                            T.StructField("readers", T.LongType()), T.StructField("day", T.DateType())])
+
+
+def refresh_daily_views(spark: SparkSession, views: DataFrame, root: str) -> DataFrame:
+    """Bring the traffic table below ``root`` up to date with all ``views``; return the table.
+
+    Only days whose rows differ from the stored ones are written again, so late views revise their
+    own days and a rerun changes nothing.
+    """
+    table = root + "/days"
+    partitioned.ensure_table(spark, table, DAILY_VIEWS, ["day"])
+    events.daily_views(events.usable_views(views)).write.mode("overwrite").parquet(root + "/current")
+    current = spark.read.parquet(root + "/current").select(*DAILY_VIEWS.fieldNames())
+    changed = current.exceptAll(partitioned.read_table(spark, table, DAILY_VIEWS)).select("day").distinct()
+    days = [r.day for r in changed.collect()]
+    if days:
+        (current.where(F.col("day").isin(days)).hint("rebalance", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    return partitioned.read_table(spark, table, DAILY_VIEWS).select("day", "url", "views", "readers")
+
+
+def daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct views and readers per day and URL, kept in a table stored by day."""
+    return refresh_daily_views(spark, _views(spark, data_dir), job_dir(spark, "daily_page_views", data_dir))
+
+
+def reader_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each reader's views grouped into visits, with entry page, exit page and length."""
+    return events.reader_sessions(events.usable_views(_views(spark, data_dir)), gap_minutes)
 
 
 def view_event_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,7 +106,7 @@ def view_event_quarantine(spark: SparkSession, data_dir: str, out_dir: str | Non
     split = events.split_views(load(spark, data_dir, "view_events"))
     split = split.withColumn("quarantined", F.col("reason").isNotNull())
     split.write.mode("overwrite").partitionBy("quarantined").parquet(path)
-    return spark.read.parquet(path).where(F.col("quarantined").cast("boolean")).select("delivery_id", "url", "reason")
+    return spark.read.schema(split.schema).parquet(path).where("quarantined").select("delivery_id", "url", "reason")
 
 
 def message_pattern_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +120,7 @@ def outcome_routing(spark: SparkSession, data_dir: str, out_dir: str | None = No
     path = out_dir or job_dir(spark, "outcome_routing", data_dir) + "/routed"
     q = load(spark, data_dir, "queue_messages").withColumn("outcome", events.outcome(F.col("body")))
     q.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path).select("message_id", "received_at", "outcome")
+    return spark.read.schema(q.schema).parquet(path).select("message_id", "received_at", "outcome")
 
 
 # Reference SQL for DuckDB over tables registered under their names.
@@ -120,6 +145,23 @@ SELECT delivery_id, url, reason FROM (
          OR TRY_CAST(time AS TIMESTAMPTZ) IS NULL THEN 'bad_time'
   END AS reason FROM view_events) WHERE reason IS NOT NULL
 """
+USABLE_VIEWS_SQL = r"""
+SELECT DISTINCT url, time, client_id, TRY_CAST(time AS TIMESTAMPTZ) AS seen_at FROM view_events
+WHERE trim(url) <> '' AND client_id IS NOT NULL AND TRY_CAST(time AS TIMESTAMPTZ) IS NOT NULL
+  AND regexp_matches(time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
+"""
+DAILY_PAGE_VIEWS_SQL = f"""
+SELECT CAST(seen_at AT TIME ZONE 'UTC' AS DATE) AS day, url, count(*) AS views, count(DISTINCT client_id) AS readers
+FROM ({USABLE_VIEWS_SQL}) GROUP BY ALL
+"""
+READER_SESSIONS_SQL = f"""
+WITH v AS (SELECT *, coalesce(seen_at - lag(seen_at) OVER (PARTITION BY client_id ORDER BY seen_at, url) > INTERVAL 30 MINUTE, true) AS starts
+           FROM ({USABLE_VIEWS_SQL})),
+n AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY client_id ORDER BY seen_at) AS visit FROM v)
+SELECT client_id, visit, min(seen_at) AS started_at, max(seen_at) AS ended_at, count(*) AS views, count(DISTINCT url) AS pages,
+       first(url ORDER BY seen_at, url) AS entry_url, first(url ORDER BY seen_at DESC, url) AS exit_url
+FROM n GROUP BY client_id, visit
+"""
 MESSAGE_FILTER_SQL = r"""
 WITH v AS (SELECT *, CASE WHEN json_valid(attributes) THEN attributes END AS va FROM queue_messages)
 SELECT message_id, received_at, receive_count, body FROM v

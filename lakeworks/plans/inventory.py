@@ -26,6 +26,11 @@ def folder_size_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.folder_sizes(load(spark, data_dir, "bucket_objects", ["bucket", "key", "size"]))
 
 
+def folder_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects and bytes added per folder and day, at all depths."""
+    return inventory.folder_growth(load(spark, data_dir, "bucket_objects", ["bucket", "key", "size", "last_modified"]))
+
+
 def tag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge locations tagged as regional edge caches."""
     return inventory.regional_edge_caches(load(spark, data_dir, "edge_locations")).select("pop_id", "pin_name", "pin_description")
@@ -89,6 +94,17 @@ SELECT bucket, folder, CAST(count(*) FILTER (WHERE folder <> key) AS BIGINT) AS
 FROM f GROUP BY bucket, folder
 """
 
+FOLDER_GROWTH_SQL = """
+WITH f AS (
+  SELECT bucket, key, size, last_modified, '' AS folder FROM bucket_objects
+  UNION ALL
+  SELECT bucket, key, size, last_modified, array_to_string(list_slice(string_split(key, '/'), 1, i), '/') || '/' AS folder
+  FROM bucket_objects, range(1, len(string_split(key, '/'))) t(i)
+)
+SELECT bucket, folder, CAST(last_modified AS DATE) AS day, count(*) AS objects_added, CAST(sum(size) AS BIGINT) AS bytes_added
+FROM f WHERE folder <> key GROUP BY ALL
+"""
+
 TAG_FILTER_SQL = """
 SELECT pop_id, pin_name, pin_description FROM edge_locations
 WHERE coalesce(len(list_filter(tags, lambda t: suffix(t.id, '#regional-edge-caches'))) > 0, false)

@@ -51,7 +51,7 @@ def key_type_audit(spark: SparkSession, data_dir: str, index_exists: bool = True
     audited = items.key_type_audit(load(spark, data_dir, "store_items", ["pk", "sk", "item"]), index_exists)
     path = out_dir or job_dir(spark, "key_type_audit", data_dir) + "/audit"
     audited.write.mode("overwrite").partitionBy("accepted").parquet(path)
-    return spark.read.parquet(path).select("pk", "sk", F.col("accepted").cast("boolean"), "reason")
+    return spark.read.schema(audited.schema).parquet(path).select("pk", "sk", "accepted", "reason")
 
 
 def attribute_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,12 @@ SELECT bucket, count(*) AS measurements,
 FROM ({MEASUREMENTS_SQL}) GROUP BY bucket
 """
 
+LATENCY_BY_HOUR_SQL = f"""
+SELECT bucket, date_trunc('hour', received_at) AS hour, count(*) AS records, avg(s3_to_consumer_ms) AS s3_to_consumer_mean,
+       min(s3_to_consumer_ms) AS s3_to_consumer_min, max(s3_to_consumer_ms) AS s3_to_consumer_max
+FROM ({LATENCY_SQL}) GROUP BY ALL
+"""
+
 STREAM_LATENCY_SQL = f"""
 SELECT bucket, count(*) AS records, avg(s3_to_consumer_ms) AS s3_to_consumer_mean,
        min(s3_to_consumer_ms) AS s3_to_consumer_min, max(s3_to_consumer_ms) AS s3_to_consumer_max

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.sources import delimited, partitioned
+from lakeworks.sources import delimited, partitioned, storage
 
 
 @dataclass
@@ -51,10 +51,7 @@ def provision(spark: SparkSession, database: str, location: str, specs: list[Tab
             rows = rows.withColumns({y: F.year(spec.partition_date), m: F.month(spec.partition_date)})
             parts = [y, m]
             rows = partitioned.by_partition(rows, parts)
-        writer = rows.write.mode("ignore")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(target)
+        storage.write_once(rows, target, parts)
         table = f"{db}.{_quote(spec.name)}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{target}'")
         if parts:

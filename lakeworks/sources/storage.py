@@ -9,6 +9,8 @@ number again (a replayed micro-batch) overwrites it with the same rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
@@ -69,6 +71,22 @@ def publish(df: DataFrame, root: str, version: int | None = None, partition_by:
     return path
 
 
+def write_once(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet at ``target`` unless something is there.
+
+    The files are written beside the target and renamed at the end, so a write that breaks off
+    leaves no target and the next run starts it again.
+    """
+    spark, target = df.sparkSession, target.rstrip("/")
+    if exists(spark, target):
+        return
+    stage = f"{target}_writing_{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by or []).parquet(stage)
+    fs, path = _fs(spark, stage)
+    if exists(spark, target) or not fs.rename(path, _fs(spark, target)[1]):
+        raise RuntimeError(f"{target} was written by another job; the rows of this one are in {stage}")
+
+
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     version = latest_version(spark, root)
     if version is None:

@@ -83,7 +83,7 @@ def work_root(spark: SparkSession) -> str:
 
 # Layout version of the state kept in job workspaces; a change of layout gets a new number so
 # that state written by an older layout is never read back.
-STATE_VERSION = "s1"
+STATE_VERSION = "s2"
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:

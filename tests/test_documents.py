@@ -82,3 +82,26 @@ def test_captioning_records_failures_and_resumes(spark, scratch):
     assert out["missing.png"].status == "INFERENCE_REQUIRED"
     errors = spark.read.parquet(scratch + "/captions").where("error is not null").count()
     assert errors == 1
+
+
+def test_alt_text_runs_continue_with_new_articles(spark, scratch):
+    from lakeworks.operators import documents as operators
+    from lakeworks.plans import documents as plans
+
+    def name(context, rel, absolute):
+        return "Picture " + rel.rsplit("/", 1)[-1]
+
+    def never(context, rel, absolute):
+        raise AssertionError("an answered link was sent to the model again")
+
+    inventory = spark.createDataFrame([("site-content", "static/a.png"), ("site-content", "static/b.png")], "bucket string, key string")
+    ledger = spark.createDataFrame([], ", ".join(f"{c} string" for c in operators.LEDGER_COLUMNS))
+    articles = [("content/one.md", "x ![](/a.png)"), ("content/two.md", "y ![](/b.png)")]
+    first, both = (spark.createDataFrame(articles[:n], "path string, text string") for n in (1, 2))
+    plans.continue_alt_text(spark, first, inventory, ledger, name, scratch)
+    plans.continue_alt_text(spark, both, inventory, ledger, name, scratch)
+    corpus = plans.continue_alt_text(spark, both, inventory, ledger, never, scratch)
+    assert {r.path: r.text for r in corpus.collect()} == {
+        "content/one.md": "x ![Picture a.png](/a.png)", "content/two.md": "y ![Picture b.png](/b.png)"}
+    rows = plans.storage.read_latest(spark, scratch + "/ledger").collect()
+    assert sorted((r.article_path, r.status) for r in rows) == [("content/one.md", "UPDATED"), ("content/two.md", "UPDATED")]

@@ -39,6 +39,37 @@ def test_batch_counter_adds_once_per_batch(spark, scratch):
     assert {r.url: r.views for r in out.collect()} == {"u": 3, "v": 1}
 
 
+def test_repeats_count_after_seven_days_and_late_views_count(spark):
+    def day(n):
+        return dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(n)
+
+    pause = 7 * 24 * 3600 * 1_000_000
+    first = spark.createDataFrame([(1, "a", "x", "c", day(10)), (2, "a", "x", "c", day(16)), (3, "a", "x", "c", day(17)),
+                                   (4, "n", None, None, day(11)), (5, None, "x", "c", day(11))], VIEWS)
+    seen = events.count_after_pause(first, None, pause)
+    assert {r.url: r.counted for r in seen.collect()} == {"a": 2, "n": 1}
+    late = spark.createDataFrame([(6, "b", "x", "c", day(1)), (7, "n", None, None, day(12)), (8, "a", "x", "c", day(24))], VIEWS)
+    assert {r.url: r.counted for r in events.count_after_pause(late, seen, pause).collect()} == {"a": 1, "b": 1, "n": 0}
+
+
+def test_daily_views_revise_only_changed_days(spark, scratch):
+    t = dt.datetime(2026, 3, 9)
+    rows = [(1, "u", "2026-03-01T23:30:00-05:00", "c1", t), (2, "u", "2026-03-01T10:00:00Z", "c1", t), (3, "u", "2026-03-01T11:00:00Z", "c1", t)]
+    event_plans.refresh_daily_views(spark, spark.createDataFrame(rows, VIEWS), scratch)
+    rows.append((4, "u", "2026-03-01T12:00:00Z", "c2", t))
+    for _ in range(2):
+        table = event_plans.refresh_daily_views(spark, spark.createDataFrame(rows, VIEWS), scratch)
+        assert {(r.day.day, r.url, r.views, r.readers) for r in table.collect()} == {(1, "u", 3, 2), (2, "u", 1, 1)}
+
+
+def test_visits_cross_midnight_and_end_after_the_gap(spark):
+    t = dt.datetime(2026, 3, 9)
+    times = ["2026-03-01T23:50:00Z", "2026-03-02T00:20:00Z", "2026-03-02T00:50:01Z"]
+    views = spark.createDataFrame([(i, f"u{i}", at, "c", t) for i, at in enumerate(times)], VIEWS)
+    got = events.reader_sessions(events.usable_views(views)).collect()
+    assert sorted((r.visit, r.views, r.pages, r.entry_url, r.exit_url) for r in got) == [(1, 2, 2, "u0", "u1"), (2, 1, 1, "u2", "u2")]
+
+
 def test_quarantine_reasons(spark):
     t = dt.datetime(2026, 3, 1)
     rows = [(1, " ", "2026-03-01T10:00:00Z", "c", t), (2, "u", "2026-03-01T10:00:00Z", None, t), (3, "u", None, "c", t),
