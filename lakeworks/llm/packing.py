@@ -13,16 +13,18 @@ An empty table gives an empty result.
 
 from __future__ import annotations
 
+import array
 import functools
+import itertools
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,45 +36,60 @@ SEQUENCE = 2048
 #: Pieces in a group, islands a group, epochs between which elites migrate, offspring an epoch.
 GROUP, ISLANDS, EPOCHS, OFFSPRING, POPULATION = 50_000, 3, 2, 4, 3
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: What stands between runs of letters: contractions, single digits and runs of other marks.
+_DIGITS = "0123456789²³¹¼½¾"
+_MARK = re.escape("".join(c for c in map(chr, range(0x250)) if not c.isalnum() and not c.isspace()) + "\u0307")
+_BETWEEN = re.compile(f"([{_DIGITS}{_MARK}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<![{_DIGITS}])[{_MARK}]*|))")
 #: Control characters that Python's ``split`` takes for white space and the tokenizer doesn't.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 _OTHER = re.compile("[^\x00-ɏ]|<\\|")
+#: Byte-level vocabularies write printable bytes as themselves and the others as letters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 class TokenBytes:
-    """Token ids of whole texts as little-endian 32-bit bytes, one remembered word at a time.
+    """Token ids of whole texts as little-endian 32-bit bytes, equal to the tokenizer's own.
 
-    The tokenizer never joins characters across white space, so the ids of a text are those of its
-    words.  Words with characters beyond extended Latin go through the tokenizer's own pipeline.
+    The vocabulary marks the end of a word and holds no blanks, so a blank stands for that mark:
+    the merges then run over whole texts as plain byte pairs.  Words with characters beyond
+    extended Latin go through the tokenizer's own pipeline, which never joins characters across
+    white space.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        import tiktoken
+        from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
-        letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letter = Memo(lambda c: letters.pre_tokenize_str(c)[0][0])
-        self.part = Memo(self._part)
-        self.word = Memo(self._word, 600_000)
-
-    @staticmethod
-    def _bytes(ids: list[int]) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in ids)
-
-    def _part(self, part: str) -> bytes:
-        return self._bytes([t.id for t in self.whole.model.tokenize("".join(map(self.letter.__getitem__, part)))])
-
-    def _word(self, word: str) -> bytes:
-        if _OTHER.search(word):
-            return self._bytes(self.whole.encode(word, add_special_tokens=False).ids)
-        plain = word.lower() if word.isascii() else self.whole.normalizer.normalize_str(word)
-        return b"".join(map(self.part.__getitem__, _SPLIT.findall(plain)))
+        vocabulary = self.whole.get_vocab(with_added_tokens=False)
+        special = {token.content for token in self.whole.get_added_tokens_decoder().values()}
+        ranks = {}
+        for word, number in vocabulary.items():
+            if word not in special:
+                ends = len(word) > 4 and word.endswith("</w>")
+                ranks[bytes(_BYTES[c] for c in (word[:-4] if ends else word)) + b" " * ends] = number
+        self.plain = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.word = Memo(lambda word: self.whole.encode(word, add_special_tokens=False).ids)
+
+    def _ids(self, text: str) -> list[int]:
+        plain = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).lower()
+        words = " ".join(_BETWEEN.split(plain)).split()
+        return self.plain.encode_ordinary(" ".join(words) + " ") if words else []
 
     def __call__(self, text: str) -> bytes:
         if _CONTROLS.search(text):
-            return self._bytes(self.whole.encode(text, add_special_tokens=False).ids)
-        return b"".join(map(self.word.__getitem__, text.split()))
+            ids = self.whole.encode(text, add_special_tokens=False).ids
+        elif _OTHER.search(text):
+            ids = []
+            for other, words in itertools.groupby(text.split(), lambda word: bool(_OTHER.search(word))):
+                if other:
+                    ids.extend(itertools.chain.from_iterable(map(self.word.__getitem__, words)))
+                else:
+                    ids.extend(self._ids(" ".join(words)))
+        else:
+            ids = self._ids(text)
+        return array.array("I", ids).tobytes()
 
 
 @functools.cache

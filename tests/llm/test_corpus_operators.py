@@ -94,6 +94,18 @@ def test_dart_signatures_agree_like_weighted_jaccard():
     assert abs((one == two).mean() - 1 / 3) < 0.15
 
 
+def test_token_ids_equal_the_tokenizers_own():
+    ids_of = packing.token_bytes(packing.tokenizer_path(None))
+    rng = random.Random(5)
+    latin = [chr(c) for c in range(0x250)]
+    marks = ["'s", "'LL", "!'re", "  ", "\n", "²", "İ", "e\u0301", "中文", "<|endoftext|>", "ǅ", "12", "word"]
+    texts = ["", " ", "x" * 5000, "don't 'sam' A1b2_c--d", *latin]
+    texts += ["".join(rng.choice(rng.choice((latin, marks, "abcdeth "))) for _ in range(rng.randint(1, 60))) for _ in range(3000)]
+    for text in texts:
+        expected = ids_of.whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids_of(text), "<u4").tolist() == expected, repr(text)
+
+
 def test_packing_is_gapless_and_checksums_match_the_tokenizer(spark):
     texts = [words(n, n) for n in (1, 50, 900, 3000)] + [None, "", "don't STOP 12 \x1c über <|endoftext|>"]
     rows = packing.pack(frame(spark, texts)).collect()
