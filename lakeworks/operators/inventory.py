@@ -116,28 +116,39 @@ def best_match(probe: str, names: list[str], cutoff: float) -> tuple[str, float]
     return best
 
 
-def fuzzy_match(probes: DataFrame, candidates: list[str], name_col: str, fallback_col: str,
+#: Candidate names compared in one call, and the number of such blocks up to which they are broadcast.
+NAMES_PER_BLOCK, BROADCAST_BLOCKS = 100, 1000
+
+
+def fuzzy_match(probes: DataFrame, candidates: DataFrame, name_col: str, fallback_col: str,
                 cutoff: float = 0.4, fallback_cutoff: float = 0.3) -> DataFrame:
     """Best candidate per distinct probe text, by name first and by the fallback text second.
 
-    ``candidates`` is a bounded list shipped to every task; the probes stay distributed and are
-    deduplicated first, so each distinct text is scored once.
+    The distinct names of ``candidates`` (name) are dealt into blocks.  Each distinct probe text meets
+    every block once and keeps its best name over all of them.
     """
-    names = sorted(set(candidates))
+    names = candidates.select("name").where(F.col("name").isNotNull()).distinct()
+    blocks = max(1, -(-names.count() // NAMES_PER_BLOCK))
+    listed = names.groupBy(F.pmod(F.xxhash64("name"), F.lit(blocks)).alias("block")).agg(F.collect_list("name").alias("names"))
+    if blocks <= BROADCAST_BLOCKS:
+        listed = F.broadcast(listed)
     texts = (probes.select(F.col(name_col).alias("probe"), F.lit("name").alias("field"))
-             .unionByName(probes.where(F.col(fallback_col).isNotNull())
-                          .select(F.col(fallback_col).alias("probe"), F.lit("description").alias("field")))
-             .distinct())
+             .unionByName(probes.select(F.col(fallback_col).alias("probe"), F.lit("description").alias("field")))
+             .where(F.col("probe").isNotNull()).distinct())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for probe, field in zip(pdf["probe"], pdf["field"]):
-                hit = best_match(probe, names, cutoff if field == "name" else fallback_cutoff)
-                rows.append((probe, field, hit[0] if hit else None, hit[1] if hit else None))
+            for probe, field, block in zip(pdf["probe"], pdf["field"], pdf["names"]):
+                hit = best_match(probe, block, cutoff if field == "name" else fallback_cutoff)
+                if hit:
+                    rows.append((probe, field, *hit))
             yield pd.DataFrame(rows, columns=MATCH_SCHEMA.fieldNames())
 
-    scored = texts.mapInPandas(score, MATCH_SCHEMA)
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+    paired = texts.withColumn("block", every_block).join(listed, "block").select("probe", "field", "names")
+    scored = (paired.mapInPandas(score, MATCH_SCHEMA).groupBy("probe", "field")
+              .agg(F.max(F.struct("score", "area_name")).alias("best")).select("probe", "field", "best.*"))
     by_name = scored.where(F.col("field") == "name").select(F.col("probe").alias("n_probe"), F.col("area_name").alias("n_area"), F.col("score").alias("n_score"))
     by_desc = scored.where(F.col("field") == "description").select(F.col("probe").alias("d_probe"), F.col("area_name").alias("d_area"), F.col("score").alias("d_score"))
     j = (probes.join(by_name, probes[name_col] == by_name.n_probe, "left")

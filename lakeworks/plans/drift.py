@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeworks.operators import drift
+from lakeworks.sources.partitioned import balanced
 
 
 def schema_drift_report(spark: SparkSession, root: str, table_schema: T.StructType, partition_col: str) -> DataFrame:
@@ -29,7 +30,7 @@ def schema_conform(spark: SparkSession, root: str, table_schema: T.StructType, p
     report.write.mode("overwrite").parquet(out + "/drift")
     drifting = spark.read.parquet(out + "/drift").select("partition").distinct()
     rows = drift.conform(text, table_schema, partition_col)
-    (rows.join(drifting, "partition", "left_semi").repartition("partition").write.mode("overwrite")
+    (balanced(rows.join(drifting, "partition", "left_semi"), ["partition"]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("partition").parquet(out + "/conformed"))
     return rows
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from lakeworks.operators import inventory
 from lakeworks.sources.tables import load
 
-MAX_CANDIDATES = 100_000
-
 
 def prefix_listing(spark: SparkSession, data_dir: str, bucket: str = "site-content", prefix: str = "content/") -> DataFrame:
     """Direct children of a prefix in a bucket: sub-folders and objects."""
@@ -36,20 +34,11 @@ def tag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.regional_edge_caches(load(spark, data_dir, "edge_locations")).select("pop_id", "pin_name", "pin_description")
 
 
-def region_candidates(spark: SparkSession, data_dir: str, max_rows: int = MAX_CANDIDATES) -> DataFrame:
-    """Region rows of the cloud-area list, checked to fit the broadcast bound."""
-    regions = load(spark, data_dir, "geo_areas", ["name", "type", "code"]).where(F.col("type") == "Region")
-    if regions.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"more than {max_rows} candidate regions; raise max_rows or pre-filter the list")
-    return regions
-
-
 def region_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each regional edge cache to the most similar region name and return its code."""
     probes = tag_filter(spark, data_dir)
-    regions = region_candidates(spark, data_dir)
-    names = [r["name"] for r in regions.select("name").collect()]
-    matched = inventory.fuzzy_match(probes, names, "pin_name", "pin_description")
+    regions = load(spark, data_dir, "geo_areas", ["name", "type", "code"]).where(F.col("type") == "Region")
+    matched = inventory.fuzzy_match(probes, regions, "pin_name", "pin_description")
     codes = regions.select(F.col("name").alias("area_name"), F.col("code").alias("area_code"))
     return matched.join(codes, "area_name", "left").select("pop_id", "pin_name", "area_name", "area_code", "matched_on", "score")
 

@@ -50,7 +50,7 @@ def provision(spark: SparkSession, database: str, location: str, specs: list[Tab
             y, m = spec.partition_names
             rows = rows.withColumns({y: F.year(spec.partition_date), m: F.month(spec.partition_date)})
             parts = [y, m]
-            rows = partitioned.by_partition(rows, parts)
+            rows = partitioned.balanced(rows, parts)
         storage.write_once(rows, target, parts)
         table = f"{db}.{_quote(spec.name)}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{target}'")

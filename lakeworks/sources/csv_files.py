@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeworks.sources.partitioned import balanced
+
 SEP = ";"
 
 
@@ -25,7 +27,7 @@ def read_report(spark: SparkSession, path: str, sep: str = SEP) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, sep: str = SEP, quote_all: bool = True) -> None:
     """Export a table as header-carrying CSV partitions ``partition_col=value``."""
-    (df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col)
+    (balanced(df, [partition_col]).write.mode("overwrite").partitionBy(partition_col)
         .option("sep", sep).option("header", True).option("quoteAll", quote_all)
         .option("nullValue", "").option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -62,11 +62,15 @@ def test_folder_sizes_brute_force(spark):
     assert got == want
 
 
+def names_frame(spark, names):
+    return spark.createDataFrame([(n,) for n in names], "name string")
+
+
 def test_fuzzy_match_agrees_with_difflib(spark):
     names = ["Calber (Elbogal)", "Loren (Huselen)", "Nigal (Qurisren)", "Vael (Nesenqu)"]
     probes = [("p1", "Calbr", "Calber, Elbogal"), ("p2", "Zzzz", "Qurisren, Nigal"), ("p3", "Zzzz", None), ("p4", "LOREN", "x")]
     df = spark.createDataFrame(probes, "pop_id string, pin_name string, pin_description string")
-    got = {r.pop_id: (r.area_name, r.matched_on) for r in inventory.fuzzy_match(df, names, "pin_name", "pin_description").collect()}
+    got = {r.pop_id: (r.area_name, r.matched_on) for r in inventory.fuzzy_match(df, names_frame(spark, names), "pin_name", "pin_description").collect()}
     for pop, name, desc in probes:
         m = difflib.get_close_matches(name, names, n=1, cutoff=0.4)
         on = "name"
@@ -75,10 +79,19 @@ def test_fuzzy_match_agrees_with_difflib(spark):
         assert got[pop] == ((m[0], on) if m else (None, None))
 
 
-def test_candidate_bound_is_checked(spark, small_dir):
-    import pytest
+def test_fuzzy_match_compares_all_blocks_of_names(spark, monkeypatch):
+    names = [f"area {i:03d}" for i in range(60)] + ["area 007", None]
+    probes = spark.createDataFrame([("p1", "area 017", None), ("p2", "aera 42", None), ("p3", None, "area 059")],
+                                   "pop_id string, pin_name string, pin_description string")
+
+    def matches(candidates):
+        found = inventory.fuzzy_match(probes, names_frame(spark, candidates), "pin_name", "pin_description")
+        return {r.pop_id: (r.area_name, r.matched_on) for r in found.collect()}
 
-    from lakeworks.plans import inventory as inventory_plans
-    assert inventory_plans.region_candidates(spark, small_dir).count() > 1
-    with pytest.raises(ValueError):
-        inventory_plans.region_candidates(spark, small_dir, max_rows=1)
+    whole = matches(names)
+    assert whole["p1"] == ("area 017", "name") and whole["p3"] == ("area 059", "description")
+    assert whole["p2"][0] == difflib.get_close_matches("aera 42", names[:60], n=1, cutoff=0.4)[0]
+    monkeypatch.setattr(inventory, "NAMES_PER_BLOCK", 7)
+    monkeypatch.setattr(inventory, "BROADCAST_BLOCKS", 2)
+    assert matches(names) == whole
+    assert matches([]) == {"p1": (None, None), "p2": (None, None), "p3": (None, None)}

@@ -115,6 +115,10 @@ def test_streamed_replica_ignores_late_and_repeated_changes(spark, scratch):
     snap = spark.createDataFrame([("c", "x", '{"v": 0}')], "pk string, sk string, item string")
     got = {r.pk: r.item for r in jobs.change_feed_replica_stream(spark, folder, snap, max_files_per_trigger=1).collect()}
     assert got == {"a": '{"v": 2}', "c": '{"v": 0}'}
+    newer = spark.createDataFrame([("a", "x", '{"v": 9}'), ("d", "x", '{"v": 9}')], "pk string, sk string, item string")
+    write_changes(folder, "change_records-3.parquet", [("e6", "MODIFY", "13", "c", '{"v": 3}')])
+    jobs.change_feed_replica_stream(spark, folder, newer)
+    assert {r.pk: r.item for r in jobs.stored_replica(spark, folder).collect()} == {"a": '{"v": 2}', "c": '{"v": 3}'}
 
 
 def test_changelog_compaction_keeps_the_answer(spark, scratch):

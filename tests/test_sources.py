@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from lakeworks.operators import items, scans
-from lakeworks.sources import corpus, csv_files, delimited
+from lakeworks.sources import corpus, csv_files, delimited, partitioned
 from lakeworks.operators import documents
 
 
@@ -88,3 +88,17 @@ def test_provision_is_idempotent_and_keeps_sources(spark, scratch, small_dir):
     again = provision.provision(spark, "prov_test", scratch + "/wh", [spec]).collect()
     assert first == again and first[0].raw_rows == first[0].converted_rows == orders.count()
     assert os.listdir(scratch + "/raw/orders")
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(200_000).select("id", F.when(F.col("id") % 10 == 0, F.col("id") % 3).alias("part"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        partitioned.balanced(rows, ["part"]).write.partitionBy("part").parquet(scratch + "/rows")
+    finally:
+        spark.conf.set(size, before)
+    back = spark.read.parquet(scratch + "/rows")
+    assert back.count() == back.select("id").distinct().count() == 200_000
+    assert back.where("part IS NULL").select(F.input_file_name()).distinct().count() > 1
