@@ -2,8 +2,12 @@
 
 Documents fall into cells of source, language and topic.  The cells' token totals are raked: scaled to
 the source targets, then the language targets, then the topic targets, and again until they agree with
-all three.  A cell's ratio of raked to present tokens, divided by the largest ratio, is the chance with
-which its documents are drawn, so the sample is the largest one whose expected mix meets the targets.
+all three.  That gives each cell's weight in the wanted mix.
+
+The sample has a token budget, half of the corpus unless another is given.  No document can be drawn
+twice, so a group that is smaller than its part of the budget is kept whole and the other groups share
+what it lacks in proportion to their targets.  The cells are raked to these reachable totals with chances
+of at most 1.  A rare cell therefore never limits how much is drawn of the others.
 
 Targets that aren't given are the present shares raised to ``TEMPER`` and normalised, which moves weight
 from the largest groups to the small ones.
@@ -15,7 +19,9 @@ without a given target get none.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm.common import saved, unit_hash
@@ -23,6 +29,8 @@ from lakeworks.sources.tables import load
 
 MARGINS = ("source", "lang", "topic")
 TEMPER, SWEEPS = 0.7, 12
+#: Part of all tokens that is drawn when no budget is given.
+BUDGET = 0.5
 #: Cells are broadcast up to this number; beyond it they are joined by a shuffle.
 BROADCAST_CELLS = 100_000
 
@@ -34,51 +42,72 @@ def topic_of(text: Column) -> Column:
             .when(text.rlike("[0-9]{4}"), "figures").otherwise("prose"))
 
 
-def _share(margin: str, targets: dict[str, dict[str, float]]) -> Column:
-    """The target share of a cell's group in one margin."""
-    if margin in targets:
-        given = F.create_map(*[F.lit(x) for pair in targets[margin].items() for x in pair])
-        return F.coalesce(given[F.coalesce(F.col(margin), F.lit(""))], F.lit(0.0)) / F.lit(float(sum(targets[margin].values())))
-    group, everything = Window.partitionBy(margin), Window.partitionBy()
-    size = F.pow(F.sum("tokens").over(group), F.lit(TEMPER))
-    return F.struct(size.alias("size"), F.count(F.lit(1)).over(group).alias("cells"), F.sum("tokens").over(everything).alias("all"))
-
+def _filled(ratio: np.ndarray, tokens: np.ndarray, group: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``ratio`` scaled in each group so that tokens times min(1, ratio) add up to ``wanted``.
 
-def raked(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """``cells`` (source, lang, topic, tokens) with ``weight``, its raked tokens, and ``chance``.
-
-    The cells are as many as combinations of groups occur; one task rakes them without a shuffle.
+    Members that reach 1 are taken whole and the others scaled again, until no more of them reach it.
+    """
+    factor, whole = np.ones(len(wanted)), np.zeros(len(ratio), bool)
+    while True:
+        lack = wanted - np.bincount(group, tokens * whole, len(wanted))
+        scaled = np.bincount(group, tokens * ratio * ~whole, len(wanted))
+        np.divide(lack, scaled, out=factor, where=scaled > 0)
+        now = whole | (ratio * factor[group] >= 1)
+        if (now == whole).all():
+            return np.minimum(ratio * factor[group], 1e60)
+        whole = now
+
+
+def raked(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, budget: float | None = None) -> DataFrame:
+    """``cells`` (source, lang, topic, tokens) with ``weight``, its share of the wanted mix, and ``chance``.
+
+    ``budget`` is the number of tokens to draw.  The cells are as many as combinations of groups occur; they
+    are raked on the driver.
     """
-    targets = targets or {}
-    state = cells.coalesce(1).withColumn("weight", F.col("tokens").cast("double"))
-    everything = Window.partitionBy()
+    table = cells.select(*MARGINS, "tokens").toArrow().sort_by([(m, "ascending") for m in MARGINS])
+    if not table.num_rows:
+        return cells.select(*MARGINS, "tokens", F.lit(0.0).alias("weight"), F.lit(0.0).alias("chance"))
+    tokens = table.column("tokens").to_numpy().astype(float)
+    weight, groups = tokens.copy(), []
     for margin in MARGINS:
-        state = state.withColumn(f"_{margin}", _share(margin, targets))
-        if margin not in targets:
-            part = F.col(f"_{margin}.size") / F.col(f"_{margin}.cells")
-            state = state.withColumn(f"_{margin}", F.col(f"_{margin}.size") / F.sum(part).over(everything))
-    state = saved(state)
-    for sweep in range(SWEEPS):
-        for margin in MARGINS:
-            total = F.sum("weight").over(Window.partitionBy(margin))
-            state = state.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"_{margin}") / total).otherwise(0.0))
-        if sweep % 4 == 3:
-            state = saved(state.coalesce(1))
-    ratio = F.col("weight") / F.col("tokens")
-    return state.withColumn("chance", ratio / F.max(ratio).over(everything)).select(*MARGINS, "tokens", "weight", "chance")
-
-
-def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 11) -> DataFrame:
+        coded = pa.concat_arrays(table.column(margin).chunks).dictionary_encode("encode")
+        group = coded.indices.to_numpy()
+        if margin in (targets or {}):
+            share = np.array([targets[margin].get(name or "", 0.0) for name in coded.dictionary.to_pylist()]) / sum(targets[margin].values())
+        else:
+            share = np.bincount(group, tokens) ** TEMPER
+            share /= share.sum()
+        groups.append((group, share))
+    for _ in range(SWEEPS):
+        for group, share in groups:
+            total = np.bincount(group, weight, len(share))
+            weight *= np.divide(share, total, out=np.zeros(len(share)), where=total > 0)[group]
+    usable = tokens * (weight > 0)
+    drawn = np.array([min(tokens.sum() * BUDGET if budget is None else budget, usable.sum())])
+    reachable = []
+    for group, share in groups:
+        present = np.bincount(group, usable, len(share))
+        part = np.divide(share, present, out=np.zeros(len(share)), where=present > 0)
+        reachable.append(present * np.minimum(1, _filled(part, present, np.zeros(len(share), int), drawn)))
+    chance = weight / tokens
+    for _ in range(SWEEPS):
+        for (group, _), wanted in zip(groups, reachable, strict=True):
+            chance = _filled(chance, usable, group, wanted)
+    chance = np.where(chance < 1 - 1e-9, chance, 1.0)
+    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weight)).append_column("chance", pa.array(chance)))
+
+
+def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 11, budget: float | None = None) -> DataFrame:
     """The drawn rows of ``docs`` (doc_id, text, lang, source, any others) with their own columns and ``_cell``.
 
-    ``_cell`` holds topic, tokens and chance of the row.
+    ``budget`` is the number of tokens to draw.  ``_cell`` holds topic, tokens and chance of the row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     tokens = F.greatest(F.lit(1), F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("bigint")
     marks = F.struct(topic_of(text).alias("topic"), tokens.alias("tokens"))
     known = docs.withColumn("_cell", marks)
     cells = saved(known.groupBy("source", "lang", F.col("_cell.topic").alias("topic")).agg(F.sum("_cell.tokens").alias("tokens")))
-    chances = saved(raked(cells, targets)).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "chance")
+    chances = saved(raked(cells, targets, budget)).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "chance")
     if chances.count() <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
     same = (F.col("source").eqNullSafe(F.col("_source")) & F.col("lang").eqNullSafe(F.col("_lang"))

@@ -147,6 +147,19 @@ def test_raking_meets_given_targets(spark):
     assert max(r.chance for r in rows) == pytest.approx(1.0)
 
 
+def test_a_rare_cell_is_kept_whole_and_does_not_shrink_the_sample(spark):
+    rows = [("a", "en", "t", 60_000), ("a", "de", "t", 20_000), ("b", "en", "t", 15_000), ("b", "de", "u", 5_000)]
+    kind = "source string, lang string, topic string, tokens bigint"
+    for cells in (rows, [*rows, ("rare", "xx", "t", 3)]):
+        got = mixing.raked(spark.createDataFrame(cells, kind)).collect()
+        assert sum(r.tokens * r.chance for r in got) == pytest.approx(sum(c[3] for c in cells) / 2, rel=0.001)
+        assert max(r.chance for r in got) <= 1
+    assert [r.chance for r in got if r.source == "rare"] == [1.0]
+    targets = {"source": {"a": 1, "b": 1}}
+    got = mixing.raked(spark.createDataFrame(rows, kind), targets, 30_000).collect()
+    assert sum(r.tokens * r.chance for r in got if r.source == "b") == pytest.approx(15_000, rel=0.02)
+
+
 def test_mixing_takes_nulls_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, None, None, 0), (2, "a b", "en", "s", 3), (2, "a b", "en", "s", 3)], SCHEMA)
     drawn = mixing.mixed(docs).drop("_cell")
