@@ -9,8 +9,11 @@ coordinate with the probability of the texts' Jaccard similarity (weighted, if w
 Documents that agree in a whole band of coordinates are compared exactly, each with one leader of its
 bucket.  The first leader is the text that shares the most buckets with others: the original among edited
 copies, which may be less like each other than like it.  Buckets that still hold several classes get
-another leader, until several turns in a row join no classes.  So a turn compares at most as many pairs as
-there are seats in buckets.  Equal texts are one node from the start, so their number never matters.
+another leader, until a turn joins no classes.  So a turn compares at most as many pairs as there are seats
+in buckets.  The texts of buckets that hold several classes even then meet in an exact join on their rarest
+shingles, which finds every similar pair among them: texts around a long common passage share buckets with
+all others, but rare shingles only with their copies.  Equal texts are one node from the start, so their
+number never matters.
 
 Defined results: a null text counts as empty, empty texts form one class, and a text under five words is
 one shingle.  A class is named by its smallest document id (nulls last), whose first row stays.  An empty
@@ -34,8 +37,6 @@ WORDS, SIMILAR = 5, 0.8
 #: 26 bands of 5 coordinates find a pair of similarity 0.8 with a probability of 0.9999.
 BANDS, ROWS = 26, 5
 COORDINATES = BANDS * ROWS
-#: Turns without a new link after which the search ends.
-IDLE_TURNS = 2
 #: Shingles worked on together, and the width of the first rank range.
 BLOCK, FIRST = 400_000, 1 / 32
 
@@ -162,6 +163,42 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(similarity(F.col("_one"), F.col("_two")) >= SIMILAR).select("a", "b")
 
 
+def _rooted(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``nodes`` with ``root``, the smallest node of the class found so far."""
+    if roots is None:
+        return nodes.withColumn("root", F.col("node"))
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _rare_pairs(seats: DataFrame, texts: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Pairs (a, b) of different classes that can be similar, among the texts of buckets with several classes.
+
+    In any common order of shingles, similar texts share one among their first few; here the rarest come first,
+    led by those that only one class has.  A shared shingle counts only if enough others can follow it.
+    """
+    placed = _rooted(seats.where("n > 2"), roots)
+    mixed = placed.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    nodes = placed.join(mixed, ["band", "bucket"], "left_semi").select("node", "root").distinct()
+    sets = texts.join(nodes, "node").select("node", "root", F.array(shingles(F.col("text"))).alias("s"))
+    every = saved(sets.select("node", "root", F.explode("s").alias("s")).select("node", "root", F.size("s").alias("size"), F.explode("s").alias("s")))
+    common = every.groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    own = Window.partitionBy("node")
+    left = F.row_number().over(own.orderBy(F.desc("n"), F.desc("s")))
+    ranked = every.join(common.select("s", "n"), "s").withColumn("left", left)
+    # Texts of sizes x <= y are similar only with SIMILAR / (1 + SIMILAR) * (x + y) common shingles.
+    first = saved(ranked.where(F.col("left") >= F.col("size") * SIMILAR - 1e-6).select("s", "node", "root", "size", "left"))
+    main = first.groupBy("s").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    first = first.join(main.select("s", "main"), "s").withColumn("own", F.col("root") == F.col("main"))
+    # The smaller text of a pair has the shingle earlier still.  Members of a shingle's largest class meet only the other classes.
+    one = first.where(F.col("left") >= F.col("size") * (2 * SIMILAR / (1 + SIMILAR)) - 1e-6).select(
+        "s", "own", *[F.col(c).alias(f"_{c}") for c in ("node", "root", "size", "left")])
+    other = first.select("s", "node", "root", "size", "left", F.explode(F.when(F.col("own"), F.array(F.lit(False))).otherwise(
+        F.array(F.lit(False), F.lit(True)))).alias("own"))
+    enough = F.least("left", "_left") >= (F.col("size") + F.col("_size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
+    return one.join(other, ["s", "own"]).where((F.col("root") != F.col("_root")) & enough).select(
+        F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
+
+
 def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, class_id, class_size, kept, node."""
     ship_package(docs.sparkSession)
@@ -176,28 +213,29 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = source.join(seats.select("node").distinct(), "node", "left_semi")
     texts = saved(texts.groupBy("node").agg(F.first("text").alias("text")))
     central = seats.groupBy("node").agg(F.sum("n").alias("turn"))
-    roots, links, tried, turn, idle = None, None, None, 0, 0
-    while idle < IDLE_TURNS:
-        placed = seats.join(central, "node") if turn == 0 else seats.withColumn("turn", F.xxhash64("node", F.lit(turn)))
-        placed = placed.withColumn("root", F.col("node")) if roots is None else placed.join(roots, "node", "left").withColumn(
-            "root", F.coalesce("root", "node"))
-        leaders = placed.groupBy("band", "bucket").agg(F.max(F.struct("turn", "node", "root")).alias("lead"))
-        pairs = placed.join(leaders, ["band", "bucket"]).where(F.col("root") != F.col("lead.root")).select(
-            F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+    roots, links, tried, turn, last = None, None, None, 0, False
+    while True:
+        if last:
+            pairs = _rare_pairs(seats, texts, roots)
+        else:
+            placed = seats.join(central, "node") if turn == 0 else seats.withColumn("turn", F.xxhash64("node", F.lit(turn)))
+            placed = _rooted(placed, roots)
+            leaders = placed.groupBy("band", "bucket").agg(F.max(F.struct("turn", "node", "root")).alias("lead"))
+            pairs = placed.join(leaders, ["band", "bucket"]).where(F.col("root") != F.col("lead.root")).select(
+                F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = saved(pairs)
-        turn, idle = turn + 1, idle + 1
-        if pairs.isEmpty():
-            continue
         tried = pairs if tried is None else tried.unionByName(pairs)
         found = saved(_similar(pairs, texts))
-        if not found.isEmpty():
+        joined = not found.isEmpty()
+        if joined:
             links = found if links is None else links.unionByName(found)
-            roots, idle = components(links), 0
-    named = keys.select("doc_id", "node")
-    named = named.withColumn("root", F.col("node")) if roots is None else named.join(roots, "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
+            roots = components(links)
+        if last:
+            break
+        turn, last = turn + 1, not joined
+    named = _rooted(keys.select("doc_id", "node"), roots)
     sizes = named.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return named.join(sizes, "root").select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"), "node")
 

@@ -83,6 +83,16 @@ def test_copies_less_like_each_other_than_their_original_form_one_class(spark):
     assert got == {**dict.fromkeys(range(41), 0), 41: 41}
 
 
+def test_copies_are_found_among_many_texts_around_one_long_passage(spark):
+    # 43 of 50 shingles are common to all texts (similarity 0.75); two more are common to a pair (0.82).
+    passage, texts = words(47, 8), []
+    for i in range(1500):
+        pair = i // 2 if i < 200 else i
+        texts.append(f"{passage} p{pair} q{pair} " + " ".join(f"w{i}x{k}" for k in range(5)))
+    got = {r.doc_id: r.class_id for r in near_dedup.near_classes(frame(spark, texts)).collect()}
+    assert got == {i: i // 2 * 2 if i < 200 else i for i in range(1500)}
+
+
 def test_dart_signatures_agree_like_weighted_jaccard():
     rng = np.random.default_rng(2)
     a = rng.integers(1, 1 << 62, 600)
