@@ -7,8 +7,8 @@ thousands of words would vanish.  Training alternates between picking each docum
 under the present model and fitting embeddings and output weights together on those passages.
 Because the output is linear in the average, each distinct word needs only one number when scoring.
 
-Defined results: a null or empty text gets the score of the bias alone.  A word counts once however
-often a text repeats it.  Without labelled documents of both classes every score is the share of
+Defined results: a null or empty text gets the score of the bias alone.  Passages run over all words, also
+those that a text repeats.  Without labelled documents of both classes every score is the share of
 toxic ones (0.5 without any).  Repeated rows get equal scores.
 """
 
@@ -95,12 +95,14 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> tuple[np.ndarr
     vectors = rng.normal(0, 0.05, (WIDTH, BUCKETS)).astype(np.float32)
     output = rng.normal(0, 0.5, (WIDTH, 2))
     seen_v, seen_o = np.full(vectors.shape, 1e-6, np.float32), np.full(output.shape, 1e-6)
-    texts = [list(dict.fromkeys(t.split())) for t in texts]
-    parts = _start(texts, labels)
+    texts = [t.split() for t in texts]
+    distinct = [list(dict.fromkeys(words)) for words in texts]
+    parts = _start(distinct, labels)
     for _ in range(ROUNDS):
         passages = []
-        for words in texts:
-            start, _ = worst_passage(word_values(words, parts))
+        for words, own in zip(texts, distinct, strict=True):
+            known = dict(zip(own, word_values(own, parts).tolist(), strict=True))
+            start, _ = worst_passage(np.fromiter(map(known.__getitem__, words), np.float64, len(words)))
             ids, owner = subwords(words[start:start + PASSAGE])
             passages.append([ids[owner == k] for k in range(len(words[start:start + PASSAGE]))])
         for _ in range(EPOCHS):
@@ -145,7 +147,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
         for batch in batches:
             out = []
             for at in range(0, batch.num_rows, BLOCK):
-                texts = [list(dict.fromkeys((t or "").split())) for t in batch.column(1).slice(at, BLOCK).to_pylist()]
+                texts = [(t or "").split() for t in batch.column(1).slice(at, BLOCK).to_pylist()]
                 if len(known) > REMEMBERED:
                     known.clear()
                 new = list({w for words in texts for w in words if w not in known})
