@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, payment cards and phone numbers that match fixed
 The two words before a mention form its pattern.  Patterns and identifiers make a graph: a pattern is as
 reliable as the identifiers it introduces, an unknown identifier-like token as reliable as its best
 pattern.  Spark passes these scores to and fro for a few rounds; tokens behind reliable patterns are then
-reported as well, for example a mistyped card number after "card number".
+reported as well, for example a mistyped card number after "card number", in one piece or in groups.
 
 Defined results: a null or empty text has no spans.  Repeated rows are reported once per row, but an
 identifier counts once for a pattern however often it is repeated.  An empty table gives an empty result.
@@ -33,6 +33,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _TOKEN = re.compile(r"\S*(?:[0-9]|@)\S*")
+_GROUP = re.compile(r"[+(]*[0-9]+(?:[().-]+[0-9]+)*\)?")
+_MARKS = ".,;:!?)|"
 
 
 def luhn(digits: str) -> bool:
@@ -71,14 +73,40 @@ def likely_kind(token: str) -> int | None:
     return 2 if 16 <= digits <= 19 else 3 if 7 <= digits <= 15 else None
 
 
+def _grouped(text: str, tokens: list[re.Match], at: int, stop: int) -> tuple[int | None, int]:
+    """Kind of the card or phone number written in groups from token ``at`` on, and its last token.
+
+    It takes in further groups until it has the digits of a card, and ends before ``stop``.
+    """
+    kind, last = None, at
+    for i in range(at + 1, len(tokens)):
+        group = tokens[i].group().rstrip(_MARKS)
+        if (tokens[i].end() > stop or group.startswith("+") or not _GROUP.fullmatch(tokens[i - 1].group()) or not _GROUP.fullmatch(group)
+                or text[tokens[i - 1].end():tokens[i].start()] != " "):
+            break
+        now = likely_kind(text[tokens[at].start():tokens[i].start() + len(group)])
+        if now in (2, 3):
+            kind, last = now, i
+        if now == 2 or kind is not None and now is None:
+            break
+    return kind, last
+
+
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Known and possible identifiers with their patterns."""
     every, taken = [(s, k, e, True) for s, k, e in spans], [(s, e) for s, _, e in spans]
-    for m in _TOKEN.finditer(text) if "@" in text or _DIGIT.search(text) else ():
-        start, end = m.start(), m.start() + len(m.group().rstrip(".,;:!?)|"))
+    tokens = list(_TOKEN.finditer(text)) if "@" in text or _DIGIT.search(text) else []
+    after = 0
+    for i, m in enumerate(tokens):
+        if i < after:
+            continue
+        start, last = m.start(), i
         while taken and taken[0][1] <= start:
             taken.pop(0)
-        kind = likely_kind(text[start:end])
+        kind = likely_kind(m.group().rstrip(_MARKS))
+        if kind is None:
+            kind, last = _grouped(text, tokens, i, taken[0][0] if taken else len(text))
+        after, end = last + 1, tokens[last].start() + len(tokens[last].group().rstrip(_MARKS))
         if kind is not None and not any(s < end and start < e for s, e in taken):
             every.append((start, kind, end, False))
     out = []
