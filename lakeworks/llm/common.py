@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.session import ship_package
+from lakeworks.sources.tables import work_root
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = " \t\n\x0b\x0c\r"
@@ -29,6 +31,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``saved``, but as a compressed Parquet table: a fraction of the size when rows are many."""
+    spark = df.sparkSession
+    ship_package(spark)
+    path = f"{work_root(spark)}/corpus/{uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def unit_hash(*cols: Column, seed: int = 0) -> Column:
     """A number in (0, 1) that depends only on the column values and the seed."""
     return (F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
