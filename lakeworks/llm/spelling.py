@@ -6,7 +6,7 @@ the last half of the shorter word as it was, so only words that share a half are
 
 Words that share a half are dealt into blocks of about ``TILE`` words.  Each pair of blocks is a tile, a dense
 comparison of padded code-point matrices in one task, so a half that very many words share is spread over many
-tasks.  Small groups are compared together, several to a matrix.  A tile gives only the near pairs it finds.
+tasks.  Small tiles are compared many at once.  A tile gives only the near pairs it finds.
 
 Defined results: a null text has no words, a null id counts as an empty one, and an empty table gives an empty
 result.  Repeated rows count each time.  Other columns of the input are not read.
@@ -21,6 +21,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,69 +72,66 @@ def word_counts(docs: DataFrame, words_of: Callable, id_col: str = "doc_id", tex
     return docs.select(id_col, text_col).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _matrix(words: list[str], width: int, ahead: bool) -> np.ndarray:
-    """Code points of each word in a row, from the front or from the end, padded with zeros."""
-    text = "".join(w.ljust(width, "\0") if ahead else w[::-1].ljust(width, "\0") for w in words)
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(words), width)
-
-
-def near_pairs(one: list[str], two: list[str]) -> np.ndarray:
-    """Which words of ``one`` (rows) are one edit away from which words of ``two`` (columns)."""
-    size, other = np.array([len(w) for w in one]), np.array([len(w) for w in two])
-    width = int(max(size.max(), other.max()))
-    common = np.zeros((len(one), len(two)), np.int64)
-    for ahead in (True, False):
-        a, b = _matrix(one, width, ahead), _matrix(two, width, ahead)
-        going, step = np.ones(common.shape, bool), max(8, CELLS // common.size)
-        for c in range(0, width, step):
-            alike = (a[:, None, c:c + step] == b[None, :, c:c + step]) & (a[:, None, c:c + step] != 0)
-            alike = np.logical_and.accumulate(alike, axis=2) & going[:, :, None]
-            common += alike.sum(2)
-            going = alike[:, :, -1]
-            if not going.any():
-                break
-    longer = np.maximum(size[:, None], other[None, :])
-    same = (common >= 2 * longer) & (size[:, None] == other[None, :])
-    return (common >= longer - 1) & (np.abs(size[:, None] - other[None, :]) <= 1) & ~same
+def single_edits(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of a group are one edit apart, and how long their common prefix is.
+
+    ``words`` has the code points of each group's words, padded with zeros: groups x words x letters.  Equal
+    words have no meaningful answer.
+    """
+    size = (words != 0).sum(2)
+    back = size[:, :, None] - 1 - np.arange(words.shape[2])
+    turned = np.where(back < 0, 0, np.take_along_axis(words, np.maximum(back, 0), 2))
+    ahead, behind = [(w[:, :, None] != w[:, None, :]).argmax(3) for w in (words, turned)]
+    one, two = size[:, :, None], size[:, None, :]
+    return (ahead + behind >= np.maximum(one, two) - 1) & (np.abs(one - two) <= 1), ahead
 
 
 PAIRS = "word string, near string, near_n bigint"
 
 
+def _tile_pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Near pairs, both ways, of whole tiles.  Tiles of like size and word length are compared at once."""
+    tile, short = rows["tile"].to_numpy(), rows["short"].to_numpy()
+    left, right, ahead = (rows[c].to_numpy(zero_copy_only=False) for c in ("left", "right", "ahead"))
+    word, n = rows["word"].combine_chunks(), rows["n"].combine_chunks()
+    size = pc.utf8_length(word).to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1]]))
+    members = np.diff(np.append(starts, len(tile)))
+    kinds = np.ceil(np.log2([members, np.maximum.reduceat(size, starts)])).astype(int).T
+    for kind in np.unique(kinds, axis=0):
+        many, letters = (1 << kind).tolist()
+        chosen = np.flatnonzero((kinds == kind).all(1))
+        step = max(1, CELLS // (many * many * letters))
+        for part in np.split(chosen, range(step, len(chosen), step)):
+            there = np.arange(many) < members[part][:, None]
+            at = np.where(there, starts[part][:, None] + np.arange(many), starts[part][:, None])
+            points = np.array(word.take(pa.array(at.ravel())).to_pylist(), f"U{letters}").view(np.uint32).reshape(*at.shape, letters)
+            near, common = single_edits(points)
+            # A block's comparison with itself brings up each pair twice.
+            own = (left & right)[at]
+            near &= there[:, :, None] & there[:, None, :] & left[at][:, :, None] & right[at][:, None, :]
+            near &= ~(own[:, :, None] & own[:, None, :]) | np.triu(np.ones((many, many), bool), 1)
+            near &= np.minimum(size[at][:, :, None], size[at][:, None, :]) == short[at][:, :, None]
+            # Pairs that share both halves are found by their first ones.
+            near &= ahead[at][:, :, None] | (common < (short[at] // 2)[:, :, None])
+            group, one, two = near.nonzero()
+            one, two = at[group, one], at[group, two]
+            one, two = pa.array(np.concatenate([one, two])), pa.array(np.concatenate([two, one]))
+            yield pa.RecordBatch.from_arrays([word.take(one), word.take(two), n.take(two)], ["word", "near", "near_n"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Near pairs, both ways, of rows that are in one tile; the rows of a tile follow each other."""
-
-    def pairs(rows: list[tuple]) -> pa.RecordBatch | None:
-        tile, left, right, ahead, short, word, n = zip(*rows)
-        tile, left, right = np.array(tile), np.array(left), np.array(right)
-        size = np.array([len(w) for w in word])
-        near = near_pairs(list(word), list(word)) & (tile[:, None] == tile[None, :]) & left[:, None] & right[None, :]
-        near &= np.minimum(size[:, None], size[None, :]) == np.array(short)[:, None]
-        # In a block's comparison with itself each pair comes up twice.
-        near &= ~((left & right)[:, None] & (left & right)[None, :]) | np.triu(np.ones(near.shape, bool), 1)
-        a, b = near.nonzero()
-        out = []
-        for i, j in zip(a.tolist(), b.tolist()):
-            half = short[i] // 2
-            # Pairs that share both halves were found by their first ones.
-            if ahead[i] or word[i][:half] != word[j][:half]:
-                out += [(word[i], word[j], n[j]), (word[j], word[i], n[i])]
-        names = ["word", "near", "near_n"]
-        return pa.RecordBatch.from_pydict(dict(zip(names, zip(*out)))) if out else None
-
-    held: list[tuple] = []
+    """Near pairs of rows that are sorted by tile; a tile may go on in the next batch."""
+    held = None
     for batch in batches:
-        for row in zip(*[c.to_pylist() for c in batch.columns]):
-            if held and row[0] != held[-1][0] and len(held) ** 2 * max(len(held[-1][5]), len(row[5])) > CELLS / 4:
-                found = pairs(held)
-                held = []
-                if found:
-                    yield found
-            held.append(row)
-    if held:
-        found = pairs(held)
-        if found:
-            yield found
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        tile = rows["tile"].to_numpy()
+        end = int(np.searchsorted(tile, tile[-1])) if len(tile) else 0
+        if end:
+            yield from _tile_pairs(rows.slice(0, end))
+        held = rows.slice(end)
+    if held is not None and len(held):
+        yield from _tile_pairs(held)
 
 
 def near_words(words: DataFrame) -> DataFrame:
