@@ -21,14 +21,6 @@ def view_counts(views: DataFrame) -> DataFrame:
     return views.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("views"))
 
 
-def add_counts(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Stored counters plus a batch's counts; a new URL starts at 0, others keep their count."""
-    if stored is None:
-        return new.select("url", F.col("views").cast("bigint"))
-    j = stored.join(new.withColumnRenamed("views", "new_views"), "url", "full_outer")
-    return j.select("url", (F.coalesce("views", F.lit(0)) + F.coalesce("new_views", F.lit(0))).cast("bigint").alias("views"))
-
-
 def view_identities(views: DataFrame) -> DataFrame:
     """Distinct view identities with a non-null url; null time or client is a value of its own."""
     return views.where(F.col("url").isNotNull()).select(*IDENTITY).distinct()
@@ -64,22 +56,33 @@ def unique_clients(views: DataFrame) -> DataFrame:
     return pairs.groupBy("url").agg(F.count("client_id").alias("unique_clients"))
 
 
-def count_after_pause(batch: DataFrame, seen: DataFrame | None, pause_us: int) -> DataFrame:
-    """Fold each view identity of ``batch`` over its arrivals: (url, time, client_id, last_us, counted).
+def arrival_times(views: DataFrame) -> DataFrame:
+    """(url, time, client_id, at) of views with a url; ``at`` is the arrival in microseconds."""
+    return views.where(F.col("url").isNotNull()).select(*IDENTITY, F.unix_micros("arrived_at").alias("at")).distinct()
+
+
+def counted_after_pause(arrivals: Column, pause_us: int) -> Column:
+    """How many of a view's sorted arrivals count: the first, and each that comes ``pause_us`` or more after the last counted."""
+    start = F.struct(F.lit(None).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("counted"))
+    return F.aggregate(arrivals, start, lambda s, at: F.when(
+        s["last"].isNull() | (at - s["last"] >= pause_us),
+        F.struct(at.alias("last"), (s["counted"] + 1).alias("counted"))).otherwise(s))["counted"]
+
+
+def revised_counts(new: DataFrame, known: DataFrame | None, pause_us: int) -> DataFrame:
+    """(url, change): what new arrivals change in the counts, given all earlier known ones.
 
-    An arrival counts when its identity was never counted or was last counted at least ``pause_us``
-    microseconds before.  ``seen`` has the identities counted so far with ``last_us``.
+    A view that lands late can also lower a count: it may come so shortly before a counted one that the later
+    one becomes a repeat.  The sum of all changes does not depend on the order in which views land.
     """
-    none = F.lit(None).cast("bigint")
-    rows = batch.where(F.col("url").isNotNull()).select(*IDENTITY, F.unix_micros("arrived_at").alias("at"), none.alias("last_us"))
-    if seen is not None:
-        rows = rows.unionByName(seen.select(*IDENTITY, none.alias("at"), "last_us"))
-    views = rows.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("at")).alias("arrivals"), F.max("last_us").alias("last_us"))
-    start = F.struct(F.col("last_us"), F.lit(0).cast("bigint").alias("counted"))
-    folded = F.aggregate("arrivals", start, lambda s, at: F.when(
-        s["last_us"].isNull() | (at - s["last_us"] >= pause_us),
-        F.struct(at.alias("last_us"), (s["counted"] + 1).alias("counted"))).otherwise(s))
-    return views.where(F.size("arrivals") > 0).select(*IDENTITY, folded.alias("f")).select(*IDENTITY, "f.*")
+    rows = new.withColumn("fresh", F.lit(True))
+    if known is not None:
+        same = [new[c].eqNullSafe(known[c]) for c in IDENTITY]
+        rows = rows.unionByName(known.join(new.select(*IDENTITY).distinct(), same, "left_semi").withColumn("fresh", F.lit(False)))
+    times = rows.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("at")).alias("all"),
+                                        F.sort_array(F.collect_set(F.when(~F.col("fresh"), F.col("at")))).alias("before"))
+    change = counted_after_pause(F.col("all"), pause_us) - counted_after_pause(F.col("before"), pause_us)
+    return times.groupBy("url").agg(F.sum(change).alias("change"))
 
 
 def usable_views(views: DataFrame) -> DataFrame:
@@ -139,17 +142,16 @@ def strict_json(text: Column) -> Column:
     set behind the text in an array shows whether the text really ended there.
     """
     mark = "end of text"
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')), "array<string>", {"allowSingleQuotes": "false"})
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')), "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.when((F.size(parts) == 2) & (parts[1] == mark), text)
 
 
 def attribute_matches(attributes: Column, name: str = "process_with_lambda", values: tuple = ("1",)) -> Column:
     """True when the attribute JSON has ``name`` (exact case) whose stringValue is a JSON string
     in ``values``; null, unparseable or differently cased attributes give false, never null."""
-    entry = F.from_json(strict_json(attributes), "map<string,string>")[name]
-    value = F.get_json_object(entry, "$.stringValue")
-    is_string = entry.rlike(r'"stringValue"\s*:\s*"')
-    return F.coalesce(value.isin(list(values)) & is_string, F.lit(False))
+    value = F.variant_get(F.try_parse_json(strict_json(attributes)), f"$.{name}.stringValue", "variant")
+    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.coalesce(text.isin(list(values)), F.lit(False))
 
 
 def outcome(body: Column) -> Column:

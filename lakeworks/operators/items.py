@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions import tagged
-from lakeworks.functions.times import iso_instant, offset_minutes
+from lakeworks.functions.times import iso_instant, local_iso, offset_minutes
 
 KEY = ["pk", "sk"]
 
@@ -108,15 +108,6 @@ def _prefixed_b64(prefix: str, text: Column) -> Column:
     return _b64(F.encode(F.concat(F.lit(prefix), text), "UTF-8"))
 
 
-def local_iso(instant: Column, offset: Column) -> Column:
-    """ISO text of an instant in its own UTC offset with six fractional digits (session in UTC)."""
-    local = instant + F.make_dt_interval(mins=offset)
-    a = F.abs(offset)
-    off = F.concat(F.when(offset < 0, "-").otherwise("+"), F.lpad((a / 60).cast("int").cast("string"), 2, "0"),
-                   F.lit(":"), F.lpad((a % 60).cast("string"), 2, "0"))
-    return F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), off)
-
-
 def encode_typed(typed: DataFrame) -> DataFrame:
     """Tagged binary texts for typed columns; the exact inverse of :func:`decode_typed`."""
     sample_b = F.transform(F.col("samples"), lambda s: _prefixed_b64("FL:", s.cast("string")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.functions.tagged import keyed_item
+from lakeworks.session import ship_package
 
 KEY = ["pk", "sk"]
 EXISTS = "attribute_exists(PK)"
@@ -66,7 +67,7 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("pk", T.StringType()),
     T.StructField("sk", T.StringType()),
     T.StructField("item", T.StringType()),
-    T.StructField("update_id", T.LongType()),
+    T.StructField("update_id", T.StringType()),  # text: pandas would round large ids beside missing ones
     T.StructField("reason", T.StringType()),
 ])
 
@@ -142,11 +143,11 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except ValueError:
                 parsed = None
             if not isinstance(parsed, dict):
-                out.append(("refused", pk, sk, None, int(uid), "bad_attributes"))
+                out.append(("refused", pk, sk, None, uid, "bad_attributes"))
                 continue
             state, reason = _apply_one(state, pk, sk, action, parsed, cond)
             if reason is not None:
-                out.append(("refused", pk, sk, None, int(uid), reason))
+                out.append(("refused", pk, sk, None, uid, reason))
         if len(out) >= 5000:
             yield pd.DataFrame(out, columns=FOLD_SCHEMA.fieldNames())
             out = []
@@ -162,6 +163,7 @@ def fold_requests(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
     Returns rows of kind 'item' (the final item of every touched key, null item when deleted)
     and kind 'refused' (update_id and reason).  Untouched keys are not returned.
     """
+    ship_package(requests.sparkSession)
     req = requests.select(*KEY, F.col("update_id").cast("bigint"), "action", "attributes", "condition")
     touched = req.select(*KEY).distinct()
     seeds = snapshot.join(touched, KEY, "left_semi").select(
@@ -169,7 +171,8 @@ def fold_requests(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("item").alias("attributes"), F.lit(None).cast("string").alias("condition"))
     rows = seeds.unionByName(req)
     ordered = rows.repartition(*KEY).sortWithinPartitions(*KEY, F.col("update_id").asc_nulls_first())
-    return ordered.mapInPandas(_fold, FOLD_SCHEMA)
+    folded = ordered.withColumn("update_id", F.col("update_id").cast("string")).mapInPandas(_fold, FOLD_SCHEMA)
+    return folded.withColumn("update_id", F.col("update_id").cast("bigint"))
 
 
 def merge_folded(snapshot: DataFrame, folded: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators import events
-from lakeworks.sources import ledger, partitioned, storage
+from lakeworks.sources import arrivals, partitioned, storage
 from lakeworks.sources.tables import job_dir, load, table_path
 
 
@@ -21,20 +21,25 @@ def _batch_id(data_dir: str) -> str:
     return hashlib.sha1(table_path(data_dir, "view_events").encode()).hexdigest()[:16]
 
 
-def add_batch_counts(spark: SparkSession, batch: DataFrame, root: str, batch_id: str) -> DataFrame:
-    """Add a batch's per-URL counts to the stored counters once; return the counters."""
-    if not ledger.applied(spark, root, batch_id):
-        stored = storage.read_latest(spark, root + "/counters")
-        nxt = events.add_counts(stored, events.view_counts(batch))
-        path = storage.publish(nxt, root + "/counters")
-        ledger.mark(spark, root, batch_id, int(path.rsplit("=", 1)[1]))
-    return storage.read_latest(spark, root + "/counters")
+def count_new_files(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Count the views in files that the table at ``path`` did not have before; return all counters.
+
+    Counts are stored per file.  So a file counts once, one that was written again replaces its own counts, and
+    one that left the table, for instance for an archive, keeps them.
+    """
+    def count(rows: DataFrame, part: int) -> None:
+        counts = rows.where(F.col("url").isNotNull()).groupBy("file", "url").agg(F.count(F.lit(1)).alias("views"))
+        counts.write.mode("overwrite").parquet(f"{root}/counts/part={part}")
+
+    taken = arrivals.take_new(spark, path, root, count)
+    stored = spark.read.schema("file string, url string, views bigint, part int").parquet(root + "/counts")
+    return stored.join(taken, ["file", "part"], "left_semi").groupBy("url").agg(F.sum("views").alias("views"))
 
 
-def view_counter_batch(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Count every delivery per URL and add the counts to the stored counters."""
+def view_counter_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every delivery per URL and add the counts of files that came later to the stored counters."""
     root = job_dir(spark, "view_counter_batch", data_dir)
-    return add_batch_counts(spark, _views(spark, data_dir), root, batch_id or _batch_id(data_dir))
+    return count_new_files(spark, table_path(data_dir, "view_events"), root)
 
 
 def count_new_identities(spark: SparkSession, batch: DataFrame, root: str, batch_id: str) -> DataFrame:
@@ -70,29 +75,30 @@ def view_uniques_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_VIEWS = T.StructType([T.StructField("url", T.StringType()), T.StructField("views", T.LongType()),
                             T.StructField("readers", T.LongType()), T.StructField("day", T.DateType())])
+SEEN_VIEWS = "url string, time string, client_id string, view_time timestamp, part int, day date"
 
 
-def refresh_daily_views(spark: SparkSession, views: DataFrame, root: str) -> DataFrame:
-    """Bring the traffic table below ``root`` up to date with all ``views``; return the table.
+def revise_days(spark: SparkSession, new: DataFrame, root: str, part: int) -> None:
+    """Add new deliveries to the stored views below ``root`` and replace the traffic table's days that they touch.
 
-    Only days whose rows differ from the stored ones are written again, so late views revise their
-    own days and a rerun changes nothing.
+    The views are stored by day, so only those days are read again.
     """
-    table = root + "/days"
-    partitioned.ensure_table(spark, table, DAILY_VIEWS, ["day"])
-    events.daily_views(events.usable_views(views)).write.mode("overwrite").parquet(root + "/current")
-    current = spark.read.parquet(root + "/current").select(*DAILY_VIEWS.fieldNames())
-    changed = current.exceptAll(partitioned.read_table(spark, table, DAILY_VIEWS)).select("day").distinct()
-    days = [r.day for r in changed.collect()]
+    views = events.usable_views(new).withColumn("day", F.to_date("view_time"))
+    views.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/views/part={part}")
+    seen = spark.read.schema(SEEN_VIEWS).parquet(root + "/views")
+    days = [r.day for r in seen.where(F.col("part") == part).select("day").distinct().collect()]
     if days:
-        (current.where(F.col("day").isin(days)).hint("rebalance", "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
-    return partitioned.read_table(spark, table, DAILY_VIEWS).select("day", "url", "views", "readers")
+        current = events.daily_views(seen.where(F.col("day").isin(days)).drop("part", "day").distinct())
+        (current.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(root + "/days"))
 
 
 def daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct views and readers per day and URL, kept in a table stored by day."""
-    return refresh_daily_views(spark, _views(spark, data_dir), job_dir(spark, "daily_page_views", data_dir))
+    """Distinct views and readers per day and URL, kept in a table stored by day that late files revise."""
+    root = job_dir(spark, "daily_page_views", data_dir)
+    partitioned.ensure_table(spark, root + "/days", DAILY_VIEWS, ["day"])
+    arrivals.take_new(spark, table_path(data_dir, "view_events"), root, lambda new, part: revise_days(spark, new, root, part))
+    return partitioned.read_table(spark, root + "/days", DAILY_VIEWS).select("day", "url", "views", "readers")
 
 
 def reader_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:

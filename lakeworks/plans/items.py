@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.item_schema import DATETIME, FLOAT, TEXT, Kind, list_of, load_items, map_of, number, set_of
 from lakeworks.operators import items, keyed
 from lakeworks.sources import storage
 from lakeworks.sources.tables import job_dir, load
@@ -65,6 +66,18 @@ def attribute_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.encode_typed(attribute_decode(spark, data_dir))
 
 
+#: The attributes of the store's typed, list and payload items.
+ITEM_SCHEMA = {
+    "version": number("bigint"), "created": DATETIME, "samples": set_of(FLOAT), "readings": list_of(number("bigint")),
+    "meta": map_of(unit=TEXT, host=TEXT), "payload": list_of(map_of(time=TEXT, action=TEXT, id=TEXT)),
+}
+
+
+def item_schema_load(spark: SparkSession, data_dir: str, schema: dict[str, Kind] = ITEM_SCHEMA) -> DataFrame:
+    """Every item with typed, nested columns for the declared attributes; ``export_items`` turns them back."""
+    return load_items(snapshot0(spark, data_dir), schema)
+
+
 def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of the list-of-map payload items."""
     return items.payload_elements(snapshot0(spark, data_dir))

@@ -48,6 +48,10 @@ def load(spark: SparkSession, data_dir: str, name: str, columns: list[str] | Non
     return df.select(*columns) if columns else df
 
 
+#: Files of one micro-batch, so that the first run over a long history is done in steps.
+FILES_PER_BATCH = 1000
+
+
 def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream with its declared (batch-read) schema.
 
@@ -61,8 +65,7 @@ def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger:
     folder = is_dir(spark, path)
     if not folder:
         reader = reader.option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(path if folder else data_dir)
 
 

@@ -1,9 +1,13 @@
 import datetime as dt
+import os
+import random
 
 from pyspark.sql import functions as F
 
 from lakeworks.operators import events, notifications
 from lakeworks.plans import events as event_plans
+from lakeworks.sources.tables import job_dir
+from lakeworks.streaming import jobs as streams
 
 VIEWS = "delivery_id long, url string, time string, client_id string, arrived_at timestamp"
 
@@ -29,37 +33,64 @@ def test_exact_counter_ignores_seen_identities_across_batches_and_reruns(spark,
     assert {r.url: r.views for r in again.collect()} == {"u": 2, "v": 1}
 
 
-def test_batch_counter_adds_once_per_batch(spark, scratch):
-    t = dt.datetime(2026, 3, 1)
-    b1 = spark.createDataFrame([(1, "u", "a", "c", t), (2, "u", "a", "c", t)], VIEWS)
-    b2 = spark.createDataFrame([(3, "v", "a", "c", t), (4, "u", "b", "c", t)], VIEWS)
-    event_plans.add_batch_counts(spark, b1, scratch, "b1")
-    event_plans.add_batch_counts(spark, b1, scratch, "b1")
-    out = event_plans.add_batch_counts(spark, b2, scratch, "b2")
-    assert {r.url: r.views for r in out.collect()} == {"u": 3, "v": 1}
+def _land(spark, folder, name, rows):
+    """Put one more data file into the table."""
+    path = f"{folder}/view_events.parquet"
+    os.makedirs(path, exist_ok=True)
+    frame = spark.createDataFrame(rows, VIEWS).toPandas()
+    frame["arrived_at"] = frame["arrived_at"].dt.tz_localize("UTC")
+    frame.to_parquet(f"{path}/{name}", coerce_timestamps="us")
 
 
-def test_repeats_count_after_seven_days_and_late_views_count(spark):
-    def day(n):
-        return dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(n)
+def test_files_that_come_later_count_once(spark, scratch):
+    t = dt.datetime(2026, 3, 1)
 
-    pause = 7 * 24 * 3600 * 1_000_000
-    first = spark.createDataFrame([(1, "a", "x", "c", day(10)), (2, "a", "x", "c", day(16)), (3, "a", "x", "c", day(17)),
-                                   (4, "n", None, None, day(11)), (5, None, "x", "c", day(11))], VIEWS)
-    seen = events.count_after_pause(first, None, pause)
-    assert {r.url: r.counted for r in seen.collect()} == {"a": 2, "n": 1}
-    late = spark.createDataFrame([(6, "b", "x", "c", day(1)), (7, "n", None, None, day(12)), (8, "a", "x", "c", day(24))], VIEWS)
-    assert {r.url: r.counted for r in events.count_after_pause(late, seen, pause).collect()} == {"a": 1, "b": 1, "n": 0}
+    def counts():
+        return {r.url: r.views for r in event_plans.view_counter_batch(spark, scratch).collect()}
+
+    _land(spark, scratch, "1 a.parquet", [(1, "u", "a", "c", t), (2, "u", "a", "c", t), (3, None, "a", "c", t)])
+    assert counts() == {"u": 2} and counts() == {"u": 2}
+    _land(spark, scratch, "2.parquet", [(4, "v", "a", "c", t), (5, "u", "b", "c", t)])
+    assert counts() == {"u": 3, "v": 1} and counts() == {"u": 3, "v": 1}
+    _land(spark, scratch, "2.parquet", [(4, "v", "a", "c", t), (5, "v", "b", "c", t), (6, "v", "b", "c", t)])
+    assert counts() == {"u": 2, "v": 3}
+    os.rename(f"{scratch}/view_events.parquet/1 a.parquet", f"{scratch}/archived.parquet")
+    assert counts() == {"u": 2, "v": 3}
+
+
+def test_seven_day_counts_do_not_depend_on_the_order_of_files(spark, scratch):
+    start, pause = dt.datetime(2026, 3, 1), dt.timedelta(7)
+    rng = random.Random(3)
+    rows = [(i, rng.choice("ab"), rng.choice(["x", None]), "c", start + dt.timedelta(hours=rng.randrange(1000))) for i in range(60)]
+    last, expected = {}, {}
+    for _, url, time, client, at in sorted(rows, key=lambda r: r[4]):
+        if (url, time) not in last or at - last[url, time] >= pause:
+            last[url, time] = at
+            expected[url] = expected.get(url, 0) + 1
+    for turn in range(2):
+        folder = f"{scratch}/{turn}"
+        rng.shuffle(rows)
+        for n in range(4):
+            _land(spark, folder, f"{n}.parquet", rows[n * 15:n * 15 + 15])
+            found = streams.view_counter_stream_ttl(spark, folder, compact_after=2)
+        assert {r.url: r.views for r in found.collect()} == expected
+
+
+def test_late_views_revise_only_their_days(spark, scratch):
+    t = dt.datetime(2026, 3, 9)
 
+    def table():
+        return {(r.day.day, r.url, r.views, r.readers) for r in event_plans.daily_page_views(spark, scratch).collect()}
 
-def test_daily_views_revise_only_changed_days(spark, scratch):
-    t = dt.datetime(2026, 3, 9)
-    rows = [(1, "u", "2026-03-01T23:30:00-05:00", "c1", t), (2, "u", "2026-03-01T10:00:00Z", "c1", t), (3, "u", "2026-03-01T11:00:00Z", "c1", t)]
-    event_plans.refresh_daily_views(spark, spark.createDataFrame(rows, VIEWS), scratch)
-    rows.append((4, "u", "2026-03-01T12:00:00Z", "c2", t))
+    _land(spark, scratch, "1.parquet", [(1, "u", "2026-03-01T23:30:00-05:00", "c1", t), (2, "u", "2026-03-01T10:00:00Z", "c1", t),
+                                        (3, "u", "2026-03-01T11:00:00Z", "c1", t)])
+    assert table() == {(1, "u", 2, 1), (2, "u", 1, 1)}
+    days = f"{job_dir(spark, 'daily_page_views', scratch)}/days"
+    untouched = os.listdir(days + "/day=2026-03-02")
+    _land(spark, scratch, "2.parquet", [(4, "u", "2026-03-01T12:00:00Z", "c2", t), (5, "u", "2026-03-01T10:00:00Z", "c1", t)])
     for _ in range(2):
-        table = event_plans.refresh_daily_views(spark, spark.createDataFrame(rows, VIEWS), scratch)
-        assert {(r.day.day, r.url, r.views, r.readers) for r in table.collect()} == {(1, "u", 3, 2), (2, "u", 1, 1)}
+        assert table() == {(1, "u", 3, 2), (2, "u", 1, 1)}
+    assert os.listdir(days + "/day=2026-03-02") == untouched
 
 
 def test_visits_cross_midnight_and_end_after_the_gap(spark):
@@ -83,13 +114,13 @@ def test_message_filter_and_outcomes(spark):
     # 20 messages carry the attribute "1" and 20 do not: 20 pass, the rest are discarded.
     attrs = ['{"process_with_lambda":{"stringValue":"1","dataType":"String"}}'] * 20 + [None] * 10 + \
         ['{"process_with_lambda":{"stringValue":"1 "}}', '{"PROCESS_WITH_LAMBDA":{"stringValue":"1"}}',
-         '{"process_with_lambda":{"stringValue":1}}', "not json"] + ['{"process_with_lambda":{"stringValue":"0"}}'] * 6
+         '{"process_with_lambda":{"stringValue":1,"more":{"stringValue":"1"}}}', "not json"] + ['{"process_with_lambda":{"stringValue":"0"}}'] * 6
     df = spark.createDataFrame([(a,) for a in attrs], "attributes string")
     assert df.where(events.attribute_matches(F.col("attributes"))).count() == 20
     bodies = ['{"return": "failure"}', '{"return": "Failure"}', '{"return": null}', '{"job": 1}', "plain text",
-              '{"a": {"return": "failure"}}', '{"return": "success"', '{"return": 5}']
+              '{"a": {"return": "failure"}}', '{"return": "success"', '{"return": 5}', '{"return": NaN}']
     got = [r.o for r in spark.createDataFrame([(b,) for b in bodies], "body string").select(events.outcome(F.col("body")).alias("o")).collect()]
-    assert got == ["failure", "success", "success", "failure", "failure", "failure", "failure", "success"]
+    assert got == ["failure", "success", "success", "failure", "failure", "failure", "failure", "success", "failure"]
 
 
 DIRECT = ('{"Records": [{"eventSource": "aws:s3", "eventTime": "2026-03-01T10:00:00Z", '

@@ -158,3 +158,12 @@ def test_entity_items_keys_split_back(spark):
                                                  ("CUSTOMER#8", "ORDER#71", "ORDER")}
     assert {r.order_total for r in out if r.type == "ORDER"} == {Decimal("12.35"), Decimal("1.00")}
     assert all(r.pk.split("#", 1)[0] == "CUSTOMER" for r in out)
+
+
+def test_large_request_ids_are_kept(spark):
+    large = 9007199254740993
+    snap = spark.createDataFrame([("a", "x", '{"PK": {"S": "a"}}')], "pk string, sk string, item string")
+    req = spark.createDataFrame([(large, "a", "x", "PUT", "{}", "attribute_not_exists(PK)"), (large + 2, "b", "x", "SET", "[]", None)],
+                                "update_id long, pk string, sk string, action string, attributes string, condition string")
+    refused = keyed.fold_requests(snap, req).where("kind = 'refused'").collect()
+    assert {(r.update_id, r.reason) for r in refused} == {(large, "condition_failed"), (large + 2, "bad_attributes")}
