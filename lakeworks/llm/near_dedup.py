@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.llm.common import SPACE, saved
+from lakeworks.llm.common import SPACE, written
 from lakeworks.session import ship_package
 from lakeworks.sources.tables import load
 
@@ -148,7 +148,7 @@ def components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             least.where("m < a").select("a", F.col("m").alias("b"))).distinct()
         small = large.groupBy("a").agg(F.min("b").alias("m"))
-        links = saved(large.join(small, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(
+        links = written(large.join(small, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(
             F.col("b").alias("a"), F.col("m").alias("b")))).alias("x")).select("x.*").where("a <> b").distinct())
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
@@ -170,23 +170,27 @@ def _rooted(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _mixed(seats: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The seats in buckets that still hold several classes."""
+    buckets = _rooted(seats, roots).groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return seats.join(buckets.select("band", "bucket"), ["band", "bucket"], "left_semi")
+
+
 def _rare_pairs(seats: DataFrame, texts: DataFrame, roots: DataFrame | None) -> DataFrame:
     """Pairs (a, b) of different classes that can be similar, among the texts of buckets with several classes.
 
     In any common order of shingles, similar texts share one among their first few; here the rarest come first,
     led by those that only one class has.  A shared shingle counts only if enough others can follow it.
     """
-    placed = _rooted(seats.where("n > 2"), roots)
-    mixed = placed.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    nodes = placed.join(mixed, ["band", "bucket"], "left_semi").select("node", "root").distinct()
-    sets = texts.join(nodes, "node").select("node", "root", F.array(shingles(F.col("text"))).alias("s"))
-    every = saved(sets.select("node", "root", F.explode("s").alias("s")).select("node", "root", F.size("s").alias("size"), F.explode("s").alias("s")))
-    common = every.groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    own = Window.partitionBy("node")
-    left = F.row_number().over(own.orderBy(F.desc("n"), F.desc("s")))
-    ranked = every.join(common.select("s", "n"), "s").withColumn("left", left)
+    nodes = written(_rooted(_mixed(seats.where("n > 2"), roots), roots).select("node", "root").distinct())
+    sets = written(texts.join(nodes, "node").select("node", "root", shingles(F.col("text")).alias("s")))
+    # Only shingles of several classes are worth a row of their own.
+    common = written(sets.select("root", F.explode("s").alias("s")).groupBy("s").agg(
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("s", "n"))
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), F.desc("s")))
+    ranked = sets.select("node", F.size("s").alias("size"), F.explode("s").alias("s")).join(common, "s").withColumn("left", left)
     # Texts of sizes x <= y are similar only with SIMILAR / (1 + SIMILAR) * (x + y) common shingles.
-    first = saved(ranked.where(F.col("left") >= F.col("size") * SIMILAR - 1e-6).select("s", "node", "root", "size", "left"))
+    first = written(ranked.where(F.col("left") >= F.col("size") * SIMILAR - 1e-6).join(nodes, "node").select("s", "node", "root", "size", "left"))
     main = first.groupBy("s").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     first = first.join(main.select("s", "main"), "s").withColumn("own", F.col("root") == F.col("main"))
     # The smaller text of a pair has the shingle earlier still.  Members of a shingle's largest class meet only the other classes.
@@ -199,19 +203,19 @@ def _rare_pairs(seats: DataFrame, texts: DataFrame, roots: DataFrame | None) ->
         F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
 
 
-def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, class_id, class_size, kept, node."""
+def near_roots(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: doc_id, node (its text) and root (the smallest node of its class)."""
     ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     source = source.withColumn("node", node_of(F.col("text")))
     shingled = source.select("doc_id", "node", shingles(F.col("text")).alias("shingles"))
-    keys = saved(shingled.mapInArrow(_bands, "doc_id bigint, node binary, bands array<bigint>"))
+    keys = written(shingled.mapInArrow(_bands, "doc_id bigint, node binary, bands array<bigint>"))
     nodes = keys.groupBy("node").agg(F.first("bands").alias("bands"))
     seats = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     crowded = seats.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    seats = saved(seats.join(crowded, ["band", "bucket"]))
+    seats = written(seats.join(crowded, ["band", "bucket"]))
     texts = source.join(seats.select("node").distinct(), "node", "left_semi")
-    texts = saved(texts.groupBy("node").agg(F.first("text").alias("text")))
+    texts = written(texts.groupBy("node").agg(F.first("text").alias("text")))
     central = seats.groupBy("node").agg(F.sum("n").alias("turn"))
     roots, links, tried, turn, last = None, None, None, 0, False
     while True:
@@ -225,30 +229,40 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = saved(pairs)
+        pairs = written(pairs)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = saved(_similar(pairs, texts))
+        found = written(_similar(pairs, texts))
         joined = not found.isEmpty()
         if joined:
             links = found if links is None else links.unionByName(found)
             roots = components(links)
+            # Settled buckets have nothing more to give.
+            seats = seats if last else written(_mixed(seats, roots))
         if last:
             break
         turn, last = turn + 1, not joined
-    named = _rooted(keys.select("doc_id", "node"), roots)
+    return _rooted(keys.select("doc_id", "node"), roots)
+
+
+def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: doc_id, class_id, class_size, kept."""
+    named = near_roots(docs, id_col, text_col)
     sizes = named.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return named.join(sizes, "root").select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"), "node")
+    return named.join(sizes, "root").select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, any others) with one document of each class and its own columns."""
-    kept = near_classes(docs).where("kept").groupBy("class_id").agg(F.min("node").alias("node"))
-    left, right = docs.withColumn("_node", node_of(F.col("text"))).alias("d"), kept.alias("k")
-    same = F.col("d.doc_id").cast("bigint").eqNullSafe(F.col("k.class_id")) & (F.col("d._node") == F.col("k.node"))
-    once = Window.partitionBy("doc_id", "_node").orderBy(F.lit(1))
-    return left.join(right, same, "left_semi").withColumn("_turn", F.row_number().over(once)).where("_turn = 1").select(*docs.columns)
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each class and its own columns."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
+    kept = near_roots(docs, id_col, text_col).groupBy("root").agg(first).select("first.doc_id", "first.node").alias("k")
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    row = row.withColumns({"id": F.col("row").getField(id_col).cast("bigint"), "node": node_of(F.col("row").getField(text_col))}).alias("d")
+    row = row.join(kept, F.col("d.id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.node") == F.col("k.node")), "left_semi")
+    # Rows that agree in id and text are left over several times.
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.lit(1)))
+    return row.select("row", turn.alias("turn")).where("turn = 1").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate classes of the whole ``documents`` table."""
-    return near_classes(load(spark, data_dir, "documents", ["doc_id", "text"])).drop("node")
+    return near_classes(load(spark, data_dir, "documents", ["doc_id", "text"]))
