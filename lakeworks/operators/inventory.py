@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import difflib
+import functools
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.session import ship_package
+
 MIB = 1_048_576
 
 # File classes in the order they are tested; the first case-sensitive suffix match wins.
@@ -97,58 +101,91 @@ MATCH_SCHEMA = T.StructType([
     T.StructField("field", T.StringType()),
     T.StructField("area_name", T.StringType()),
     T.StructField("score", T.DoubleType()),
+    T.StructField("compared", T.LongType()),
 ])
 
 
-def best_match(probe: str, names: list[str], cutoff: float) -> tuple[str, float] | None:
-    """Most similar name by the Ratcliff-Obershelp ratio (candidate first), ties to the greater
-    name; None when no score reaches ``cutoff``."""
-    best = None
-    m = difflib.SequenceMatcher(None, autojunk=False)
-    m.set_seq2(probe)
-    for name in names:
-        m.set_seq1(name)
-        if m.real_quick_ratio() < cutoff or m.quick_ratio() < cutoff:
-            continue
-        r = m.ratio()
-        if r >= cutoff and (best is None or (r, name) > (best[1], best[0])):
-            best = (name, r)
-    return best
+class NameIndex:
+    """How often each letter occurs in each of some names.
+
+    The letters that two texts share, however placed, bound their similarity from above, so most names are ruled
+    out without being compared.
+    """
+
+    def __init__(self, names: tuple[str, ...]):
+        self.names = names
+        self.letters = {letter: i for i, letter in enumerate(sorted(set("".join(names))))}
+        self.sizes = np.array([len(name) for name in names])
+        self.counts = np.stack([self._count(name) for name in names])
+
+    def _count(self, text: str) -> np.ndarray:
+        return np.bincount([self.letters[c] for c in text if c in self.letters], minlength=len(self.letters))
+
+    def best_match(self, probe: str, cutoff: float) -> tuple[str | None, float, int]:
+        """Most similar name by the Ratcliff-Obershelp ratio (candidate first), its score and how many were compared.
+
+        Ties go to the greater name.  The name is None when no score reaches ``cutoff``.
+        """
+        bound = 2 * np.minimum(self.counts, self._count(probe)).sum(1) / np.maximum(self.sizes + len(probe), 1)
+        bound[self.sizes + len(probe) == 0] = 1
+        matcher = difflib.SequenceMatcher(None, autojunk=False)
+        matcher.set_seq2(probe)
+        best, compared = (cutoff, ""), 0
+        found = False
+        for i in np.argsort(-bound, kind="stable").tolist():
+            if bound[i] < best[0] - 1e-9:
+                break
+            matcher.set_seq1(self.names[i])
+            compared += 1
+            score = (matcher.ratio(), self.names[i])
+            if score >= best:
+                best, found = score, True
+        return (best[1] if found else None), best[0], compared
+
+
+@functools.lru_cache(maxsize=64)
+def _index(names: tuple[str, ...]) -> NameIndex:
+    """Remembers the index of a block while its rows pass by."""
+    return NameIndex(names)
 
 
 #: Candidate names compared in one call, and the number of such blocks up to which they are broadcast.
 NAMES_PER_BLOCK, BROADCAST_BLOCKS = 100, 1000
 
 
-def fuzzy_match(probes: DataFrame, candidates: DataFrame, name_col: str, fallback_col: str,
-                cutoff: float = 0.4, fallback_cutoff: float = 0.3) -> DataFrame:
-    """Best candidate per distinct probe text, by name first and by the fallback text second.
+def name_scores(texts: DataFrame, candidates: DataFrame, cutoffs: dict[str, float]) -> DataFrame:
+    """Best name for each distinct (probe, field): area_name, score and ``compared``, the number of names compared.
 
-    The distinct names of ``candidates`` (name) are dealt into blocks.  Each distinct probe text meets
-    every block once and keeps its best name over all of them.
+    The distinct names of ``candidates`` (name) are dealt into blocks.  Each probe meets every block once and
+    keeps its best name over all of them; ``cutoffs`` has the least score of each field.
     """
     names = candidates.select("name").where(F.col("name").isNotNull()).distinct()
     blocks = max(1, -(-names.count() // NAMES_PER_BLOCK))
     listed = names.groupBy(F.pmod(F.xxhash64("name"), F.lit(blocks)).alias("block")).agg(F.collect_list("name").alias("names"))
     if blocks <= BROADCAST_BLOCKS:
         listed = F.broadcast(listed)
-    texts = (probes.select(F.col(name_col).alias("probe"), F.lit("name").alias("field"))
-             .unionByName(probes.select(F.col(fallback_col).alias("probe"), F.lit("description").alias("field")))
-             .where(F.col("probe").isNotNull()).distinct())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for probe, field, block in zip(pdf["probe"], pdf["field"], pdf["names"]):
-                hit = best_match(probe, block, cutoff if field == "name" else fallback_cutoff)
-                if hit:
-                    rows.append((probe, field, *hit))
+            rows = [(probe, field, *_index(tuple(block)).best_match(probe, cutoffs[field]))
+                    for probe, field, block in zip(pdf["probe"], pdf["field"], pdf["names"])]
             yield pd.DataFrame(rows, columns=MATCH_SCHEMA.fieldNames())
 
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
     paired = texts.withColumn("block", every_block).join(listed, "block").select("probe", "field", "names")
-    scored = (paired.mapInPandas(score, MATCH_SCHEMA).groupBy("probe", "field")
-              .agg(F.max(F.struct("score", "area_name")).alias("best")).select("probe", "field", "best.*"))
+    best = F.max(F.when(F.col("area_name").isNotNull(), F.struct("score", "area_name"))).alias("best")
+    return paired.mapInPandas(score, MATCH_SCHEMA).groupBy("probe", "field").agg(best, F.sum("compared").alias("compared")).select(
+        "probe", "field", "best.area_name", "best.score", "compared")
+
+
+def fuzzy_match(probes: DataFrame, candidates: DataFrame, name_col: str, fallback_col: str,
+                cutoff: float = 0.4, fallback_cutoff: float = 0.3) -> DataFrame:
+    """Best candidate per distinct probe text, by name first and by the fallback text second."""
+    ship_package(probes.sparkSession)
+    texts = (probes.select(F.col(name_col).alias("probe"), F.lit("name").alias("field"))
+             .unionByName(probes.select(F.col(fallback_col).alias("probe"), F.lit("description").alias("field")))
+             .where(F.col("probe").isNotNull()).distinct())
+    scored = name_scores(texts, candidates, {"name": cutoff, "description": fallback_cutoff})
     by_name = scored.where(F.col("field") == "name").select(F.col("probe").alias("n_probe"), F.col("area_name").alias("n_area"), F.col("score").alias("n_score"))
     by_desc = scored.where(F.col("field") == "description").select(F.col("probe").alias("d_probe"), F.col("area_name").alias("d_area"), F.col("score").alias("d_score"))
     j = (probes.join(by_name, probes[name_col] == by_name.n_probe, "left")

@@ -1,5 +1,6 @@
 import datetime as dt
 import difflib
+import random
 
 from lakeworks.operators import changes, inventory
 
@@ -95,3 +96,15 @@ def test_fuzzy_match_compares_all_blocks_of_names(spark, monkeypatch):
     monkeypatch.setattr(inventory, "BROADCAST_BLOCKS", 2)
     assert matches(names) == whole
     assert matches([]) == {"p1": (None, None), "p2": (None, None), "p3": (None, None)}
+
+
+def test_letter_counts_rule_names_out_without_changing_the_match(spark):
+    rng = random.Random(6)
+    names = sorted({"".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(1, 12))) for _ in range(250)})
+    probes = [name[:4] + rng.choice("xyab") + name[5:] for name in names[:40]] + ["", "zzz", "a" * 30]
+    texts = spark.createDataFrame([(p, "name") for p in sorted(set(probes))], "probe string, field string")
+    found = inventory.name_scores(texts, names_frame(spark, names), {"name": 0.4}).collect()
+    for r in found:
+        score, name = max((difflib.SequenceMatcher(None, name, r.probe, autojunk=False).ratio(), name) for name in names)
+        assert (r.area_name, r.score) == ((name, score) if score >= 0.4 else (None, None))
+    assert len(found) == len(set(probes)) and sum(r.compared for r in found) < 0.2 * len(found) * len(names)

@@ -9,13 +9,18 @@ from lakeworks.operators import documents
 
 def test_markdown_files_read_recursively_any_case(spark, scratch):
     os.makedirs(os.path.join(scratch, "site", "posts", "a b"))
-    files = {"site/posts/a b/index.md": "![](x.png)\r\n", "site/notes.MD": "note", "site/skip.txt": "x"}
+    files = {"site/posts/a b/index.md": "![](x.png)\r\n", "site/notes.MD": "note", "site/skip.txt": "x",
+             "site/posts/_index.md": "é", "site/.draft.md": "", "site/posts/100%.md": "p"}
     for rel, text in files.items():
         with open(os.path.join(scratch, rel), "w", newline="") as fh:
             fh.write(text)
     df = corpus.read_markdown_files(spark, os.path.join(scratch, "site"))
     got = {r.path: r.content for r in df.collect()}
-    assert got == {"posts/a b/index.md": "![](x.png)\r\n", "notes.MD": "note"}
+    assert got == {"posts/a b/index.md": "![](x.png)\r\n", "notes.MD": "note", "posts/_index.md": "é", ".draft.md": "",
+                   "posts/100%.md": "p"}
+    some = spark.createDataFrame([("posts/_index.md",), ("skip.txt",)], "path string")
+    assert {r.path: bytes(r.content).decode() for r in corpus.read_files(some, os.path.join(scratch, "site")).collect()} == {
+        "posts/_index.md": "é", "skip.txt": "x"}
     assert [r.text for r in documents.corpus(df).where("path = 'posts/a b/index.md'").collect()] == ["![](x.png)\n"]
 
 
