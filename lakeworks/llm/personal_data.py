@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import deque
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +29,14 @@ from lakeworks.sources.tables import load
 KINDS = ("email", "ip", "card", "phone")
 #: Rounds of scoring, the score from which a pattern is trusted, and its weight of doubt.
 ROUNDS, TRUSTED, DOUBT = 3, 0.8, 2.0
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: A match never starts inside a run of digits, so long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_TOKEN = re.compile(r"\S*(?:[0-9]|@)\S*")
+_TOKEN, _MARKED = re.compile(r"\S+"), re.compile("[0-9@]")
 _GROUP = re.compile(r"[+(]*[0-9]+(?:[().-]+[0-9]+)*\)?")
 _MARKS = ".,;:!?)|"
 
@@ -45,13 +49,28 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of all addresses; the name is read backwards from its @, so long texts are read once."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in _NAME:
+            start -= 1
+        host = _HOST.match(text, at) if start < at else None
+        if host:
+            yield start, host.end()
+            end = host.end()
+        at = text.find("@", max(at + 1, end))
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, place of the kind in ``KINDS``, end) of all matches of the fixed patterns, in order."""
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)]
+        found += [(start, 0, end) for start, end in emails(text)]
     if _DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(int(p) <= 255 for p in m.group().split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) 
+                  if all((len(p), p) <= (3, "255") for p in (part.lstrip("0") for part in m.group().split(".")))]
         for m in _CARD.finditer(text):
             digits = m.group().replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and luhn(digits):
@@ -87,27 +106,28 @@ def _grouped(text: str, tokens: list[re.Match], at: int, stop: int) -> tuple[int
         now = likely_kind(text[tokens[at].start():tokens[i].start() + len(group)])
         if now in (2, 3):
             kind, last = now, i
-        if now == 2 or kind is not None and now is None:
+        # Each group has a digit, so after 19 groups no kind can follow.
+        if now == 2 or kind is not None and now is None or i - at > 19:
             break
     return kind, last
 
 
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Known and possible identifiers with their patterns."""
-    every, taken = [(s, k, e, True) for s, k, e in spans], [(s, e) for s, _, e in spans]
-    tokens = list(_TOKEN.finditer(text)) if "@" in text or _DIGIT.search(text) else []
+    every, taken = [(s, k, e, True) for s, k, e in spans], deque((s, e) for s, _, e in spans)
+    tokens = [m for m in _TOKEN.finditer(text) if _MARKED.search(m.group())] if _MARKED.search(text) else []
     after = 0
     for i, m in enumerate(tokens):
         if i < after:
             continue
         start, last = m.start(), i
         while taken and taken[0][1] <= start:
-            taken.pop(0)
+            taken.popleft()
         kind = likely_kind(m.group().rstrip(_MARKS))
         if kind is None:
             kind, last = _grouped(text, tokens, i, taken[0][0] if taken else len(text))
         after, end = last + 1, tokens[last].start() + len(tokens[last].group().rstrip(_MARKS))
-        if kind is not None and not any(s < end and start < e for s, e in taken):
+        if kind is not None and not any(start < e for _, e in takewhile(lambda span: span[0] < end, taken)):
             every.append((start, kind, end, False))
     out = []
     for start, kind, end, known in every:
