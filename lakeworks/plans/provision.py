@@ -71,10 +71,14 @@ def provision(spark: SparkSession, database: str, location: str, specs: list[Tab
 def run_sql(spark: SparkSession, query: str, database: str | None = None, args: dict | None = None,
             save_to: str | None = None) -> DataFrame:
     """Run caller-supplied SQL, optionally in ``database`` and with named parameters; when
-    ``save_to`` is given the result is written there as Parquet and read back."""
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    result = spark.sql(query, args=args or None)
+    ``save_to`` is given the result is written there as Parquet and read back.  The session stays in its database."""
+    before = spark.catalog.currentDatabase()
+    try:
+        if database:
+            spark.catalog.setCurrentDatabase(database)
+        result = spark.sql(query, args=args or None)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
     if save_to:
         result.write.mode("overwrite").parquet(save_to)
         return spark.read.parquet(save_to)
