@@ -7,10 +7,14 @@ is no hot spot.  The table's declared types win: conforming is one ``try_cast``
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.operators.file_types import FileLayouts
+
 INT_TEXT = r"^\s*[+-]?\d+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
@@ -77,54 +81,17 @@ def conversion_failures(text: DataFrame, table_schema: T.StructType, partition_c
         .select("partition", "x.*").where(F.col("failed") > 0)
 
 
-def parquet_partition_schemas(spark: SparkSession, root: str, partition_col: str) -> dict[str, T.StructType]:
-    """Stored schema of every ``partition_col=value`` folder of a Parquet table.
-
-    Only folder names and one footer per folder are read on the driver; the number of
-    partitions, not the data, bounds this work.
-    """
-    from lakeworks.sources import storage
-
-    out = {}
-    prefix = partition_col + "="
-    for name in storage.child_dirs(spark, root):
-        if name.startswith(prefix):
-            out[name[len(prefix):]] = spark.read.parquet(f"{root}/{name}").schema
-    return out
-
-
 def parquet_drift(spark: SparkSession, root: str, partition_col: str, table_schema: T.StructType) -> DataFrame:
-    """(partition, column_name, partition_type, table_type) where a Parquet partition stores a
-    column under another type than the table declares (matched by name)."""
-    declared = {f.name: f.dataType for f in table_schema.fields}
-    rows = []
-    for value, schema in sorted(parquet_partition_schemas(spark, root, partition_col).items()):
-        for f in schema.fields:
-            if f.name in declared and f.dataType != declared[f.name]:
-                rows.append((value, f.name, f.dataType.simpleString(), declared[f.name].simpleString()))
-    return spark.createDataFrame(rows, "partition string, column_name string, partition_type string, table_type string")
+    """(partition, column_name, partition_type, table_type) where a Parquet partition has files that
+    store a column under another type than the table declares (matched by name)."""
+    found = FileLayouts(spark, root).differences(table_schema).where("file_type IS NOT NULL")
+    partition = F.regexp_extract("path", f"/{re.escape(partition_col)}=([^/]*)/", 1)
+    return found.select(partition.alias("partition"), "column_name", F.col("file_type").alias("partition_type"), "table_type").distinct()
 
 
 def conform_parquet(spark: SparkSession, root: str, partition_col: str, table_schema: T.StructType) -> DataFrame:
-    """Read a Parquet table whose partitions store columns under different types.
-
-    Partitions are grouped by their stored schema; each group is read with its own schema in
-    one scan, cast to the declared types (``try_cast``: values that do not convert become
-    null), missing columns are added as null, and the groups are unioned by name.
-    """
-    groups: dict[str, list[str]] = {}
-    for value, schema in parquet_partition_schemas(spark, root, partition_col).items():
-        groups.setdefault(schema.json(), []).append(value)
-    out = None
-    for values in groups.values():
-        part = (spark.read.option("basePath", root)
-                .parquet(*[f"{root}/{partition_col}={v}" for v in values]))
-        cols = [F.col(partition_col).cast("string").alias("partition")]
-        for f in table_schema.fields:
-            c = F.col(f.name).try_cast(f.dataType) if f.name in part.columns else F.lit(None).cast(f.dataType)
-            cols.append(c.alias(f.name))
-        conformed = part.select(*cols)
-        out = conformed if out is None else out.unionByName(conformed)
-    if out is None:
-        return spark.createDataFrame([], T.StructType([T.StructField("partition", T.StringType())] + table_schema.fields))
-    return out
+    """Read a Parquet table whose files store columns under different types; values that do not
+    convert and missing columns are null."""
+    partition = T.StructType([T.StructField(partition_col, T.StringType())])
+    rows = FileLayouts(spark, root).converted(table_schema, partition)
+    return rows.select(F.col(partition_col).alias("partition"), *table_schema.names)

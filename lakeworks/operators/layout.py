@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.session import stored
+from lakeworks.session import ship_package, stored
+from lakeworks.sources.storage import open_on_worker
 
 ROW_COUNT_LIMIT = "parquet.block.row.count.limit"
 MICROS = "TIMESTAMP_MICROS"
@@ -156,14 +157,12 @@ def _text(v) -> str | None:
 
 
 def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
     for batch in batches:
         rows = []
         for uri in batch["path"]:
-            fs, inner = pafs.FileSystem.from_uri(uri)
-            with fs.open_input_file(inner) as fh:
+            with open_on_worker(uri) as fh:
                 meta = pq.ParquetFile(fh).metadata
             for g in range(meta.num_row_groups):
                 rg = meta.row_group(g)
@@ -184,6 +183,7 @@ def rowgroup_stats(spark: SparkSession, path: str) -> DataFrame:
     Files are listed by Spark (no content read) and each task opens only the footers of its
     files, so the work spreads over the cluster and no data pages are read.
     """
+    ship_package(spark)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.parquet").load(path).select("path"))
     return files.repartition(max(1, spark.sparkContext.defaultParallelism), "path").mapInPandas(_footer_rows, ROWGROUP_SCHEMA)

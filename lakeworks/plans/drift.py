@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeworks.operators import drift
+from lakeworks.operators.file_types import FileLayouts
+from lakeworks.sources import storage
 from lakeworks.sources.partitioned import balanced
 
 
@@ -40,7 +42,6 @@ def conversion_failures(spark: SparkSession, out: str) -> DataFrame:
 
 
 
-
 def parquet_schema_drift_report(spark: SparkSession, root: str, table_schema: T.StructType, partition_col: str) -> DataFrame:
     """Partitions of a Parquet table that store a column under another type than declared."""
     return drift.parquet_drift(spark, root, partition_col, table_schema)
@@ -49,3 +50,18 @@ def parquet_schema_drift_report(spark: SparkSession, root: str, table_schema: T.
 def parquet_schema_conform(spark: SparkSession, root: str, table_schema: T.StructType, partition_col: str) -> DataFrame:
     """All partitions of a drifting Parquet table read under the declared types."""
     return drift.conform_parquet(spark, root, partition_col, table_schema)
+
+
+def parquet_type_repair(spark: SparkSession, root: str, table_schema: T.StructType, partitions: T.StructType, out: str) -> DataFrame:
+    """Bring a Parquet table whose files disagree on column types under its declared types.
+
+    Each run writes ``out/differences`` (file, column, stored and declared type), ``out/rows`` (the repaired
+    table) and ``out/failures`` (values per file and column that don't convert and became null), each as a new
+    version.  Returns the repaired rows as written.
+    """
+    layouts = FileLayouts(spark, root)
+    storage.publish(layouts.differences(table_schema), f"{out}/differences")
+    storage.publish(layouts.failures(table_schema), f"{out}/failures")
+    rows = balanced(layouts.converted(table_schema, partitions), partitions.names)
+    path = storage.publish(rows, f"{out}/rows", partition_by=partitions.names)
+    return spark.read.schema(T.StructType(table_schema.fields + partitions.fields)).parquet(path)

@@ -22,6 +22,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def open_on_worker(path: str):
+    """A file opened inside a task, without Spark.  ``path`` is taken as Spark lists it, '%' signs included."""
+    import pyarrow.fs as pafs
+
+    scheme, remote, rest = path.partition("://")
+    if not remote:
+        return pafs.LocalFileSystem().open_input_file(path.removeprefix("file:"))
+    host, _, name = rest.partition("/")
+    fs, top = pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    return fs.open_input_file(f"{top.rstrip('/')}/{name}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -73,6 +73,26 @@ def test_parquet_drift_and_conform(spark, scratch):
     assert got == [("a", 1.0, 2, None), ("b", 1.5, 3, 9), ("c", None, 4, None)]
 
 
+def test_files_of_one_partition_may_disagree_on_types(spark, scratch):
+    from pyspark.sql.types import _parse_datatype_string as parsed
+
+    from lakeworks.plans import drift
+    root = scratch + "/t"
+    for rows, kinds in [([(1, 2.5, "a")], "id long, price double, part string"),
+                        ([("2", 3, "a"), ("x", 4, None)], "id string, price long, part string"),
+                        ([(5, [1], "b%c d")], "id int, price array<int>, part string")]:
+        spark.createDataFrame(rows, kinds).coalesce(1).write.mode("append").partitionBy("part").parquet(root)
+    declared = parsed("id long, price double, note string")
+    for version in (0, 1):
+        rows = drift.parquet_type_repair(spark, root, declared, parsed("part string"), scratch + "/out")
+        assert sorted(map(tuple, rows.collect()), key=str) == [(1, 2.5, None, "a"), (2, 3.0, None, "a"), (5, None, None, "b%c d"), (None, 4.0, None, None)]
+        told = spark.read.parquet(f"{scratch}/out/differences/v={version}")
+        assert {(r.column_name, r.file_type) for r in told.collect()} == {
+            ("id", "string"), ("id", "int"), ("price", "bigint"), ("price", "array<int>"), ("note", None)}
+        lost = spark.read.parquet(f"{scratch}/out/failures/v={version}").collect()
+        assert sorted((r.column_name, r.failed) for r in lost) == [("id", 1), ("price", 1)]
+
+
 def test_shortest_link_option(spark):
     from lakeworks.operators import documents as d
     df = spark.createDataFrame([("p.md", "a ![x](one.png) and ![](two.png)")], "path string, text string")
