@@ -45,6 +45,13 @@ def unit_hash(*cols: Column, seed: int = 0) -> Column:
     return (F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``rows`` rows of ``df`` chosen by a hash of ``key``.  Keys alone are sorted; whole rows are read once they are chosen."""
+    place = unit_hash(F.col(key))
+    last = df.select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    return df.where(place <= F.lit(last)).limit(rows)
+
+
 class Memo(dict):
     """Remembers ``fn(key)``; starts afresh at ``limit`` entries so that memory stays bounded."""
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.common import unit_hash
+from lakeworks.llm.common import hashed_sample
 from lakeworks.session import ship_package
 from lakeworks.sources.tables import load
 
@@ -30,7 +31,11 @@ from lakeworks.sources.tables import load
 TRAINING_PAGES, TRAINING_BLOCKS = 300, 60
 PATH, WORDS, HIDDEN, EPOCHS, BATCH, RATE = 48, 16, 12, 12, 20, 0.02
 FEATURES = PATH + WORDS + 4
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
+#: Most blocks, padding included, that the labeller reads at once.
+TOGETHER = 16_384
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select)\b.*?(?:</\1\s*>|\Z)|"""
+    r"""<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big br cite code em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -91,9 +96,9 @@ def features(found: list[tuple[tuple[str, ...], str, float]], hide: bool = False
         for part in path:
             if not (hide and (_MAIN.search(part) or _ASIDE.search(part))):
                 x[i, zlib.crc32(part.encode("utf-8", "replace")) % PATH] = 1
-        words = text[:2000].split()
-        for word in words:
-            x[i, PATH + zlib.crc32(word.lower().encode("utf-8", "replace")) % WORDS] += 1 / len(words)
+        words = Counter(text.lower().split())
+        for word, n in words.items():
+            x[i, PATH + zlib.crc32(word.encode("utf-8", "replace")) % WORDS] += n / words.total()
         x[i, -4:] = np.log1p(len(text)) / 5, linked, i / len(found), text[-1] in ".!?"
     return x
 
@@ -110,7 +115,7 @@ class Labeller:
         self.cells = [rng.normal(0, 0.2, (FEATURES + HIDDEN + 1, 4 * HIDDEN)) for _ in range(2)]
         self.out = rng.normal(0, 0.2, 2 * HIDDEN + 1)
 
-    def _read(self, x: np.ndarray, cell: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
+    def _read(self, x: np.ndarray, cell: np.ndarray, mask: np.ndarray, learn: bool) -> tuple[np.ndarray, list]:
         pages, steps, _ = x.shape
         h, c, seen = np.zeros((pages, HIDDEN)), np.zeros((pages, HIDDEN)), []
         states = np.zeros((pages, steps, HIDDEN))
@@ -121,13 +126,14 @@ class Labeller:
             g, on = np.tanh(gates[:, 3 * HIDDEN:]), mask[:, t, None]
             old, c = c, np.where(on, f * c + i * g, c)
             h = np.where(on, o * np.tanh(c), h)
-            seen.append((joined, i, f, o, g, old, c, on))
+            if learn:
+                seen.append((joined, i, f, o, g, old, c, on))
             states[:, t] = h
         return states, seen
 
-    def _both(self, x: np.ndarray, mask: np.ndarray):
-        one, seen_one = self._read(x, self.cells[0], mask)
-        two, seen_two = self._read(x[:, ::-1], self.cells[1], mask[:, ::-1])
+    def _both(self, x: np.ndarray, mask: np.ndarray, learn: bool = False):
+        one, seen_one = self._read(x, self.cells[0], mask, learn)
+        two, seen_two = self._read(x[:, ::-1], self.cells[1], mask[:, ::-1], learn)
         joined = np.concatenate([one, two[:, ::-1], np.ones((*mask.shape, 1))], 2)
         return joined, seen_one, seen_two
 
@@ -155,7 +161,7 @@ class Labeller:
             order = rng.permutation(len(x))
             for at in range(0, len(order), BATCH):
                 rows = order[at:at + BATCH]
-                joined, one, two = self._both(x[rows], mask[rows])
+                joined, one, two = self._both(x[rows], mask[rows], learn=True)
                 wrong = (_sigmoid(joined @ self.out) - y[rows]) * mask[rows] / len(rows)
                 back = wrong[..., None] * self.out
                 slopes = [self._back(back[..., :HIDDEN], one, self.cells[0]),
@@ -166,6 +172,18 @@ class Labeller:
         return self
 
 
+def similar_lengths(lengths: list[int]) -> Iterator[list[int]]:
+    """Numbers of the non-empty pages in groups that are read together: at most ``TOGETHER`` padded blocks, or one page."""
+    some: list[int] = []
+    for i in sorted((i for i, n in enumerate(lengths) if n), key=lambda i: lengths[i]):
+        if some and (len(some) + 1) * lengths[i] > TOGETHER:
+            yield some
+            some = []
+        some.append(i)
+    if some:
+        yield some
+
+
 def _padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     longest = max(map(len, rows), default=0)
     x, mask = np.zeros((len(rows), longest, FEATURES), np.float32), np.zeros((len(rows), longest), bool)
@@ -204,9 +222,7 @@ def main_text(pages: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             texts: list[str] = [""] * batch.num_rows
             found = [blocks(p or "") for p in batch.column(2).to_pylist()]
-            order = sorted((i for i, f in enumerate(found) if f), key=lambda i: len(found[i]))
-            for at in range(0, len(order), 128):
-                some = order[at:at + 128]
+            for some in similar_lengths([len(f) for f in found]):
                 x, mask = _padded([features(found[i]) for i in some])
                 keep = model.chances(x, mask) >= 0.5 if model else mask
                 for i, row in zip(some, keep, strict=True):
@@ -221,4 +237,4 @@ def main_text(pages: DataFrame, training: DataFrame) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of the whole ``pages`` table."""
     pages = load(spark, data_dir, "pages", ["page_id", "url", "html"])
-    return main_text(pages, pages.orderBy(unit_hash(F.col("page_id")), "page_id").limit(TRAINING_PAGES))
+    return main_text(pages, hashed_sample(pages, "page_id", TRAINING_PAGES))

@@ -1,14 +1,14 @@
 """Quality filter by importance resampling over hashed n-grams.
 
 Two generative bag-of-n-gram models are compared: one of texts labelled good (the target), one of the
-whole raw corpus.  The n-grams run over the forms of words (their case, digits and punctuation, and
-whether a word repeats the one before), which is where boilerplate, shouting and filler differ from
-prose in any language.  A document's weight is the likelihood ratio of the two models per word.
-Documents are then drawn without replacement in proportion to a power of their weight, by keeping the
+whole raw corpus.  The n-grams run over the words themselves.  A second set runs over the forms of words
+(their case, digits and punctuation, and whether a word repeats the one before), which also tells
+boilerplate and shouting in words never seen.  A document's weight is the likelihood ratio of the two models
+per word.  Half of the good labelled texts form the target, the others set the level.  Documents are then drawn without replacement in proportion to a power of their weight, by keeping the
 k largest sums of log-weight and Gumbel noise; k is the number of documents whose own weight reaches
 the level that separates the labelled documents best.
 
-Defined results: a null or empty text has the log-weight 0 and is kept.  Noise depends only on a
+Defined results: a text without words has the log-weight 0 and is always kept.  Noise depends only on a
 document's id and text, so reruns and repeated rows decide alike; rows that tie at the k-th place all
 stay.  Without good labels, or without bad ones, every document stays.
 """
@@ -31,7 +31,9 @@ from lakeworks.sources.tables import load
 
 #: Most labelled documents that the target model and the level are fitted on.
 LABELLED_ROWS = 4_000
-BUCKETS = 1 << 12
+#: Buckets of the n-grams of words, of those of forms, and of both.
+WORDS, FORMS = 1 << 14, 1 << 12
+BUCKETS = WORDS + FORMS
 #: Power of the weights: log-weights per word are multiplied by it before noise is added.
 SHARPNESS = 200.0
 _REPEAT = 7
@@ -44,19 +46,23 @@ def _letters(run: re.Match) -> str:
 
 
 def word_codes(word: str) -> int:
-    """The word's checksum in the upper half and that of its form in the lower half."""
+    """The checksum of the word in lower case in the upper half and that of its form in the lower half."""
     form = _RUNS[0][0].sub(_letters, word)
     for pattern, put in _RUNS[1:]:
         form = pattern.sub(put, form)
-    return (zlib.crc32(word.encode("utf-8", "replace")) >> 1) << 32 | zlib.crc32(form.encode("utf-8", "replace"))
+    return (zlib.crc32(word.lower().encode("utf-8", "replace")) >> 1) << 32 | zlib.crc32(form.encode("utf-8", "replace"))
+
+
+def _ngrams(words: np.ndarray, buckets: int) -> list[np.ndarray]:
+    pairs = words[1:] * 1_000_003 + words[:-1] * 31
+    return [words % buckets, (pairs ^ (pairs >> 17)) % buckets]
 
 
 def ngram_buckets(codes: np.ndarray) -> np.ndarray:
-    """Buckets of the one- and two-word n-grams of forms."""
+    """Buckets of the one- and two-word n-grams of words, then of forms."""
     forms = codes & 0xFFFFFFFF
     forms[1:][codes[1:] == codes[:-1]] = _REPEAT
-    pairs = forms[1:] * 1_000_003 + forms[:-1] * 31
-    return np.concatenate([forms % BUCKETS, (pairs ^ (pairs >> 17)) % BUCKETS])
+    return np.concatenate([*_ngrams(codes >> 32, WORDS), *(b + WORDS for b in _ngrams(forms, FORMS))])
 
 
 def _codes(text: str | None, known: Memo) -> np.ndarray:
@@ -90,9 +96,36 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
     return total
 
 
-def _log_weight(text: str | None, ratio: np.ndarray, known: Memo) -> float:
+def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of each bucket; target counts are smoothed towards the raw corpus."""
+    out = []
+    for part in (slice(0, WORDS), slice(WORDS, BUCKETS)):
+        base = (raw[part] + 0.5) / (raw[part] + 0.5).sum()
+        mix = target[part] + 0.5 * len(base) * base
+        out.append(np.log(mix / mix.sum()) - np.log(base))
+    return np.concatenate(out)
+
+
+def _log_weight(text: str | None, ratio: np.ndarray, known: Memo) -> float | None:
     codes = _codes(text, known)
-    return float(ratio[ngram_buckets(codes)].sum()) / len(codes) if len(codes) else 0.0
+    return float(ratio[ngram_buckets(codes)].sum()) / len(codes) if len(codes) else None
+
+
+def fitted(sample: list[tuple[str | None, int]], raw: np.ndarray) -> tuple[np.ndarray, float]:
+    """Ratio of each bucket and the level, from labelled texts (1: good) and the counts of the raw corpus."""
+    known = Memo(word_codes)
+    good = [text for text, label in sample if label == 1]
+    target = [text for text in good if zlib.crc32((text or "").encode("utf-8", "replace")) % 2]
+    if not target or len(target) == len(good):
+        target = good
+    ratio = log_ratio(_count(target, known), raw)
+    seen = set(target) if len(target) < len(good) else set()
+    judged = [(_log_weight(text, ratio, known), label) for text, label in sample if text not in seen]
+    judged = [(weight, label) for weight, label in judged if weight is not None]
+    weights, labels = np.array([w for w, _ in judged]), np.array([y for _, y in judged], np.int64)
+    if not len(labels) or labels.min() == labels.max():
+        return np.zeros(BUCKETS), -np.inf
+    return ratio, _level(weights, labels)
 
 
 def _level(weights: np.ndarray, good: np.ndarray) -> float:
@@ -109,20 +142,13 @@ def _level(weights: np.ndarray, good: np.ndarray) -> float:
 def quality_weights(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, float]:
     """``docs`` as rows (doc_id, text_hash, log_weight), and the level that separates good from bad.
 
+    ``log_weight`` is null for texts without words.
     ``labelled`` has columns ``text`` and ``label`` (1: good).
     """
     ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    raw = ngram_counts(source) + 0.5
-    sample = labelled.limit(LABELLED_ROWS).collect()
-    known, good = Memo(word_codes), np.array([r.label for r in sample], np.int64)
-    if not len(good) or good.min() == good.max():
-        ratio, level = np.zeros(BUCKETS), -np.inf
-    else:
-        target = _count([r.text for r in sample if r.label == 1], known)
-        mix = target + 0.5 * raw / raw.sum() * BUCKETS
-        ratio = np.log(mix / mix.sum()) - np.log(raw / raw.sum())
-        level = _level(np.array([_log_weight(r.text, ratio, known) for r in sample]), good)
+    sample = [(r.text, r.label) for r in labelled.limit(LABELLED_ROWS).collect()]
+    ratio, level = fitted(sample, ngram_counts(source))
     shared = docs.sparkSession.sparkContext.broadcast(ratio)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,10 +167,11 @@ def resampled(weights: DataFrame, level: float) -> DataFrame:
     """``weights`` with ``kept``: whether the row is among the k of the Gumbel top-k draw."""
     noise = -F.log(-F.log(unit_hash(F.col("doc_id"), F.col("text_hash"))))
     keyed = saved(weights.withColumn("rank_key", F.col("log_weight") * SHARPNESS + noise))
-    counts = keyed.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("log_weight") >= F.lit(level)).alias("k")).first()
-    if counts.k in (0, counts.n):
+    counts = keyed.agg(F.count("log_weight").alias("n"), F.count_if(F.col("log_weight") >= F.lit(level)).alias("k")).first()
+    if counts.k == counts.n:
         return keyed.withColumn("kept", F.lit(True))
-    return keyed.withColumn("kept", F.col("rank_key") >= F.lit(kth_largest(keyed, "rank_key", counts.k)))
+    least = kth_largest(keyed, "rank_key", counts.k) if counts.k else np.inf
+    return keyed.withColumn("kept", F.coalesce(F.col("rank_key") >= F.lit(float(least)), F.lit(True)))
 
 
 def kth_largest(df: DataFrame, column: str, k: int, parts: int = 1024) -> float:
@@ -179,4 +206,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents", ["doc_id", "text"])
     labels = load(spark, data_dir, "labels", ["doc_id", "quality"])
     weights, level = quality_weights(docs, labelled_sample(docs, labels, "quality", LABELLED_ROWS))
-    return resampled(weights, level).select("doc_id", "log_weight", "kept")
+    return resampled(weights, level).select("doc_id", F.coalesce("log_weight", F.lit(0.0)).alias("log_weight"), "kept")

@@ -240,3 +240,24 @@ def test_page_text_leaves_out_side_parts(spark):
     got = {r.page_id: r for r in html_text.main_text(pages, pages).collect()}
     assert got[7].text == f"{words(4, 7)}\n{words(40, 8)} & more.\n{words(30, 9)}."
     assert got[120].text == got[121].text == "" and got[7].n_chars == len(got[7].text)
+
+
+def test_quality_tells_filler_in_plain_words_from_prose(spark):
+    prose = [words(60, i) for i in range(80)]
+    filler = [" ".join(random.Random(i).choices(["cheap", "deal", "bonus", "casino", "winner"], k=60)) for i in range(80, 110)]
+    docs = frame(spark, [*prose, *filler, None, " "])
+    labels = spark.createDataFrame([(i, int(i < 80)) for i in range(0, 110, 2)], "doc_id bigint, quality int")
+    kept = {r.doc_id for r in quality.keep_quality(docs, labels).collect()}
+    assert kept == {*range(80), 110, 111}
+
+
+def test_markup_with_signs_in_attributes_and_a_very_long_page():
+    assert [b[1] for b in html_text.blocks("""<p title="a > b" x = 'c>d'>Hi</p><p a=">one <p b=two>x""")] == ["Hi", "one", "x"]
+    assert [b[1] for b in html_text.blocks("<p title=a'b>it's</p><a href=x>1 > 0</a>")] == ["it's", "1 > 0"]
+    long = html_text.blocks("<p>a b</p>" * 50_000)
+    groups = list(html_text.similar_lengths([3, len(long), 0, 5, 4]))
+    assert groups == [[0, 4, 3], [1]]
+    x, mask = html_text._padded([html_text.features(long)])
+    assert html_text.Labeller().chances(x, mask).shape == (1, 50_000)
+    late = [html_text.features([(("p",), "w " * 3000 + end, 0.0)]) for end in ("one", "two")]
+    assert (late[0] != late[1]).any()
