@@ -1,11 +1,12 @@
 """Language-model scores from a log-bilinear neural model.
 
-The most frequent words are classes of their own, all others share one class.  The model scores a class by
-the product of its output vector with a transformed vector of the class before it.  It is trained by
-noise-contrastive estimation on the counts of all neighbouring classes in the training texts, and one
-matrix product gives the normalised log-probabilities of every class after every other.  Inside the shared
-class a word has its smoothed share of the training counts.  Counts of words beyond a broadcast head are
-joined by a shuffle, so the vocabulary may grow with the corpus.
+Every word seen often enough is a class of its own, so the model's vocabulary grows with the corpus; the rare
+rest shares one class.  A class is scored by the product of its output vector with a transformed vector of the
+class before it.  Each Spark task trains on all neighbouring words of its own texts by noise-contrastive
+estimation: true followers are told from words drawn at random.  After each round the tasks' vectors are
+averaged, weighted by how often a task saw the class.  Batched matrix products then give the exact normaliser
+of every class.  Inside the shared class a word has its smoothed share of the training counts.  Counts of words
+beyond a broadcast head are joined by a shuffle.
 
 Defined results: a null or empty text is its end token alone.  Rows with a null id take part in training.
 Repeated rows count each time.  Without training texts all words are equally unseen.
@@ -13,13 +14,15 @@ Repeated rows count each time.  Without training texts all words are equally uns
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +31,12 @@ from lakeworks.llm.toxicity import held_out
 from lakeworks.session import ship_package
 from lakeworks.sources.tables import load
 
-#: Words with a class of their own, words whose counts every task holds, and vector length.
-CLASSES, HEAD, WIDTH = 510, 50_000, 16
-OTHER, START = CLASSES, CLASSES + 1
-NOISE, STEPS, RATE = 10.0, 400, 0.05
+#: Most words that every task holds, occurrences from which on one of them is a class, and vector length.
+HEAD, SEEN, WIDTH = 50_000, 10, 16
+#: Words drawn at random for a batch of pairs, size of a batch, passes over the corpus, and step size.
+NOISE, BATCH, ROUNDS, RATE = 256, 4096, 1, 0.05
+#: Pieces in which the tasks' vectors are averaged.
+PIECES = 32
 END = b"\n"
 FLUSH = 300_000
 
@@ -63,45 +68,153 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def train(pairs: np.ndarray, seed: int = 5) -> np.ndarray:
-    """Normalised natural log-probabilities [class before, class] from counts of neighbouring classes."""
-    classes = pairs.shape[1]
-    rng = np.random.default_rng(seed)
-    total = pairs.sum() or 1.0
-    noise = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * classes)
-    params = [rng.normal(0, 0.1, (pairs.shape[0], WIDTH)), np.eye(WIDTH), rng.normal(0, 0.1, (classes, WIDTH)), np.log(noise)]
-    means, squares = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    false = NOISE * pairs.sum(1, keepdims=True) * noise / total
-    true = pairs / total
-    for step in range(1, STEPS + 1):
-        before, turn, after, bias = params
-        inner = before @ turn
-        real = 1 / (1 + np.exp(-np.clip(inner @ after.T + bias - np.log(NOISE * noise), -40, 40)))
-        slope = true * (1 - real) - false * real
-        slopes = [slope @ after @ turn.T, before.T @ slope @ after, slope.T @ inner, slope.sum(0)]
-        for p, g, m, s in zip(params, slopes, means, squares, strict=True):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            p += RATE / (1 + step / 100) * m / (1 - 0.9 ** step) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-9)
-    before, turn, after, bias = params
-    scores = before @ turn @ after.T + bias
-    top = scores.max(1, keepdims=True)
-    return scores - top - np.log(np.exp(scores - top).sum(1, keepdims=True))
-
-
-def _pairs_of(head: dict[bytes, int]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((START + 1) * (OTHER + 1), np.int64)
+class Vectors:
+    """Log-bilinear model over ``n`` classes; row ``n`` stands for the start of a text.
+
+    The last column of ``after`` is the class's bias.
+    """
+
+    def __init__(self, counts: np.ndarray, seed: int = 5):
+        self.n, rng = len(counts), np.random.default_rng(seed)
+        self.noise = (counts + 0.5) / (counts + 0.5).sum()
+        self.before = rng.normal(0, 0.1, (self.n + 1, WIDTH)).astype(np.float32)
+        self.after = rng.normal(0, 0.1, (self.n + 1, WIDTH + 1)).astype(np.float32)
+        self.after[:-1, -1] = np.log(self.noise)
+        self.turn = np.eye(WIDTH, dtype=np.float32)
+
+    def rows(self) -> np.ndarray:
+        """All parameters as one matrix: a row per class, then those of the transformation."""
+        turn = np.concatenate([self.turn, np.zeros((WIDTH, WIDTH + 1), np.float32)], 1)
+        return np.concatenate([np.concatenate([self.before, self.after], 1), turn])
+
+    def set_rows(self, rows: np.ndarray) -> None:
+        self.before, self.after = rows[:self.n + 1, :WIDTH].copy(), rows[:self.n + 1, WIDTH:].copy()
+        self.turn = rows[self.n + 1:, :WIDTH].copy()
+
+    def inner(self, ids: np.ndarray | slice) -> np.ndarray:
+        """The transformed vectors that are multiplied with rows of ``after``."""
+        turned = self.before[ids] @ self.turn
+        return np.concatenate([turned, np.ones((len(turned), 1), np.float32)], 1)
+
+    def log_normalisers(self, first: int, last: int) -> np.ndarray:
+        """Log of the summed scores of all classes after each of the classes ``first`` to ``last``."""
+        scores = self.inner(slice(first, last)) @ self.after[:self.n].T
+        top = scores.max(1, keepdims=True)
+        return (top + np.log(np.exp(scores - top).sum(1, keepdims=True)))[:, 0]
+
+
+def _chance(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+class Trainer:
+    """Noise-contrastive steps on pairs of neighbouring classes, with step sizes that shrink per class."""
+
+    def __init__(self, model: Vectors, seed: int):
+        self.m, self.rng, self.heap = model, np.random.default_rng(seed), np.cumsum(model.noise)
+        self.level = np.log(NOISE * model.noise).astype(np.float32)
+        self.used = [np.full(model.n + 1, 1e-2, np.float32) for _ in range(2)]
+        self.turned = np.full((WIDTH, WIDTH), 1e-2, np.float32)
+        self.seen = np.zeros(model.n + 1 + WIDTH)
+
+    @staticmethod
+    def _move(values: np.ndarray, used: np.ndarray, ids: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.argsort(ids, kind="stable")
+        starts = np.flatnonzero(np.diff(ids[order], prepend=-1))
+        rows, slope = ids[order[starts]], np.add.reduceat(slopes[order], starts, axis=0)
+        used[rows] += (slope ** 2).mean(1)
+        values[rows] += RATE * slope / np.sqrt(used[rows])[:, None]
+
+    def _step(self, first: np.ndarray, then: np.ndarray) -> None:
+        m = self.m
+        drawn = np.minimum(np.searchsorted(self.heap, self.rng.random(NOISE)), m.n - 1)
+        old, inner, true, false = m.before[first], m.inner(first), m.after[then], m.after[drawn]
+        right = 1 - _chance((inner * true).sum(1, keepdims=True) - self.level[then, None])
+        wrong = -_chance(inner @ false.T - self.level[drawn])
+        slope = (right * true + wrong @ false)[:, :-1]
+        turned = old.T @ slope
+        self._move(m.before, self.used[0], first, slope @ m.turn.T)
+        self._move(m.after, self.used[1], np.concatenate([then, drawn]), np.concatenate([right * inner, wrong.T @ inner]))
+        self.turned += turned ** 2
+        m.turn += RATE * turned / np.sqrt(self.turned)
+
+    def learn(self, pairs: np.ndarray) -> None:
+        """Steps over ``pairs`` [before and after, pair] in random order."""
+        size, n = pairs.shape[1], self.m.n + 1
+        pairs = pairs[:, self.rng.permutation(size)]
+        for at in range(0, size, BATCH):
+            self._step(*pairs[:, at:at + BATCH])
+        self.seen[:n] += np.bincount(pairs.ravel(), minlength=n)
+        self.seen[n:] += size
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    total = np.sum([np.frombuffer(b, np.float64) for b in table.column("sums").to_pylist()], axis=0)
+    return pa.table({"piece": table.column("piece")[:1], "part": table.column("part")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+
+def trained(texts: DataFrame, classes: dict[bytes, int], counts: np.ndarray) -> Vectors:
+    """A model of the neighbouring words of all ``texts``; the last of ``counts`` belongs to all other words."""
+    model, other = Vectors(counts), len(counts) - 1
+    sc, schema = texts.sparkSession.sparkContext, "piece int, part int, sums binary"
+    for turn in range(ROUNDS):
+        shared = sc.broadcast((classes, model))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+            classes, model = shared.value
+            part = TaskContext.get().partitionId()
+            trainer = Trainer(copy.deepcopy(model), seed=part * ROUNDS + turn)
+            waiting, held = [], 0
+            for batch in batches:
+                for text in batch.column(0).to_pylist():
+                    words = tokens(text)
+                    ids = np.fromiter(chain([other + 1], map(classes.get, words, repeat(other))), np.int64, len(words) + 1)
+                    waiting.append(np.stack([ids[:-1], ids[1:]]))
+                    held += len(words)
+                    if held >= 16 * BATCH:
+                        trainer.learn(np.concatenate(waiting, 1))
+                        waiting, held = [], 0
+            if waiting:
+                trainer.learn(np.concatenate(waiting, 1))
+            rows = trainer.m.rows() * trainer.seen[:, None]
+            pieces = np.array_split(np.concatenate([rows, trainer.seen[:, None]], 1), PIECES)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([part] * PIECES, pa.int32()),
+                                              pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "part", "sums"])
+
+        sums = texts.mapInArrow(learn, schema).withColumn("part", F.col("part") % 256)
+        sums = sums.groupBy("piece", "part").applyInArrow(_summed, schema).groupBy("piece").applyInArrow(_summed, schema).collect()
+        if sums:
+            total = np.concatenate([np.frombuffer(r.sums, np.float64) for r in sorted(sums, key=lambda r: r.piece)]).reshape(-1, 2 * WIDTH + 2)
+            seen = total[:, -1:]
+            model.set_rows(np.where(seen > 0, total[:, :-1] / np.maximum(seen, 1), model.rows()).astype(np.float32))
+    return model
+
+
+def normalisers(spark: SparkSession, model: Vectors) -> np.ndarray:
+    """Log-normaliser of every class, worked out by blocks in Spark tasks."""
+    shared, block = spark.sparkContext.broadcast(model), 128
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                words = tokens(text)
-                ids = np.minimum(np.fromiter(map(head.get, words, repeat(OTHER)), np.int64, len(words)), OTHER)
-                total += np.bincount(np.concatenate([[START], ids[:-1]]) * (OTHER + 1) + ids, minlength=len(total)) if len(ids) > 5000 else 0
-                if len(ids) <= 5000:
-                    np.add.at(total, np.concatenate([[START], ids[:-1]]) * (OTHER + 1) + ids, 1)
-        used = total.nonzero()[0]
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["pair", "n"])
-    return run
+            for first in batch.column(0).to_pylist():
+                found = shared.value.log_normalisers(first, first + block)
+                yield pa.RecordBatch.from_arrays([pa.array([first], pa.int64()), pa.array([found.tolist()], pa.list_(pa.float64()))], ["id", "logs"])
+
+    rows = spark.range(0, model.n + 1, block).mapInArrow(work, "id bigint, logs array<double>").collect()
+    return np.concatenate([r.logs for r in sorted(rows, key=lambda r: r.id)])
+
+
+def head_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, at most ``HEAD``.  Words of similar counts are in or out together."""
+    step = F.floor(F.log2("n") * 8).alias("step")
+    least, total = None, 0
+    for row in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        total += row["count"]
+        if total > HEAD:
+            break
+        least = row.step
+    found = counts.where(step >= least).collect() if least is not None else []
+    return sorted(((bytes(r.word), r.n) for r in found), key=lambda w: (-w[1], w[0]))
 
 
 def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -111,28 +224,28 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     learn = training.select(F.col("text").cast("binary").alias("text"))
     counts = saved(learn.mapInArrow(_counts, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()
-    head = {bytes(r.word): i for i, r in enumerate(top)}
-    number = np.array([r.n for r in top] + [0], np.float64)
-    pairs = np.zeros((START + 1) * (OTHER + 1))
-    small = {w: i for w, i in head.items() if i < CLASSES}
-    for r in learn.mapInArrow(_pairs_of(small), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        pairs[r.pair] = r.n
-    table = train(pairs.reshape(START + 1, OTHER + 1)) / np.log(10)
-    rest = np.log10(max(1.0, sums.n - number[:CLASSES].sum() + max(0, sums.v - CLASSES) + 1))
-    shared = spark.sparkContext.broadcast((head, np.log10(number + 1), table))
+    top = head_words(counts)
+    head = {w: i for i, (w, _) in enumerate(top)}
+    number = np.array([n for _, n in top] + [0], np.float64)
+    other = int((number >= SEEN).sum())
+    model = trained(learn, {w: i for w, i in head.items() if i < other}, np.append(number[:other], sums.n - number[:other].sum()))
+    rest = np.log10(max(1.0, sums.n - number[:other].sum() + max(0, sums.v - other) + 1))
+    shared = spark.sparkContext.broadcast((head, np.log10(number + 1), model.inner(slice(None)), model.after, normalisers(spark, model)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, logs, table = shared.value
+        head, logs, before, after, norms = shared.value
         missing = len(logs) - 1
         for batch in batches:
             rows = []
             for text in batch.column(2).to_pylist():
                 words = tokens(text)
                 ids = np.fromiter(map(head.get, words, repeat(missing)), np.int64, len(words))
-                kinds = np.where(ids == missing, OTHER, np.minimum(ids, OTHER))
-                model = table[np.concatenate([[START], kinds[:-1]]), kinds].sum()
-                others = kinds == OTHER
+                kinds = np.minimum(ids, other)
+                past, model = np.concatenate([[other + 1], kinds[:-1]]), 0.0
+                for at in range(0, len(kinds), FLUSH):
+                    one, two = past[at:at + FLUSH], kinds[at:at + FLUSH]
+                    model += (np.einsum("ij,ij->i", before[one], after[two]) - norms[one]).sum() / np.log(10)
+                others = kinds == other
                 unknown = (ids == missing).nonzero()[0]
                 rows.append((len(words), len(words) - len(unknown), logs[ids].sum(), model + logs[ids[others]].sum() - rest * others.sum(),
                              [_key(words[i]) for i in unknown]))

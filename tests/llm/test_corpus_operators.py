@@ -194,8 +194,10 @@ def test_reliable_contexts_reveal_mistyped_identifiers(spark):
 
 
 def test_language_model_is_normalised_and_counts_are_exact(spark):
-    table = language_model.train(np.random.default_rng(1).integers(0, 50, (6, 5)).astype(float))
-    assert np.exp(table).sum(1) == pytest.approx(np.ones(6))
+    model = language_model.Vectors(np.array([50.0, 20, 5, 0]))
+    language_model.Trainer(model, 1).learn(np.array([[4, 0, 1, 0, 1, 0], [0, 1, 0, 1, 0, 1]]).repeat(100_000, axis=1))
+    chances = np.exp(model.inner(slice(None)) @ model.after[:4].T - model.log_normalisers(0, 5)[:, None])
+    assert chances.sum(1) == pytest.approx(np.ones(5), abs=1e-4) and chances[0, 1] > 0.8 and chances[1, 0] > 0.8
     docs = frame(spark, ["A b a", "b", None])
     rows = {r.doc_id: r for r in language_model.scored(docs, docs.where("doc_id < 2")).collect()}
     assert rows[0].train_tokens == 6 and (rows[0].n_tokens, rows[0].n_known, rows[2].n_tokens) == (4, 4, 1)
@@ -261,3 +263,15 @@ def test_markup_with_signs_in_attributes_and_a_very_long_page():
     assert html_text.Labeller().chances(x, mask).shape == (1, 50_000)
     late = [html_text.features([(("p",), "w " * 3000 + end, 0.0)]) for end in ("one", "two")]
     assert (late[0] != late[1]).any()
+
+
+def test_language_model_learns_which_words_follow_on_texts_held_out(spark):
+    def text(seed):
+        rng = random.Random(seed)
+        return " ".join(w for _ in range(1500) for w in rng.choice([("north", "sea"), ("old", "town"), ("red", "wine"), ("tall", "tree")]))
+
+    docs = frame(spark, [text(i) for i in range(200)] + ["north sea " * 150_000])
+    rows = language_model.scored(docs, docs.where("doc_id < 150")).collect()
+    assert len(rows) == 201 and all(r.score > r.base_score * 0.85 for r in rows)
+    assert language_model.scored(docs, docs.limit(0)).where("n_known > 0").count() == 0
+    assert language_model.scored(docs.limit(0), docs).count() == 0
