@@ -8,6 +8,11 @@ single attributes are then read from the small per-attribute texts.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from decimal import Context, Decimal, InvalidOperation
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +73,48 @@ def keyed_item(pk: Column, sk: Column, attributes_json: Column) -> Column:
                           lambda k, v: ~k.isin("PK", "SK"))
     keys = F.create_map(F.lit("PK"), s_value(pk), F.lit("SK"), s_value(sk))
     return render_item(F.map_concat(keys, others))
+
+
+_EXACT = Context(prec=400)
+
+
+def _number(text: str) -> str:
+    try:
+        value = _EXACT.normalize(Decimal(text))
+    except (InvalidOperation, TypeError, ValueError):
+        return text
+    return str(value) if value else "0"
+
+
+def standard_value(value: dict) -> dict:
+    """A tagged value in one form for all equal values: numbers normalised, sets sorted, at every depth."""
+    if not isinstance(value, dict) or len(value) != 1:
+        return value
+    (kind, inner), = value.items()
+    if kind == "N":
+        inner = _number(inner)
+    elif kind in ("SS", "BS", "NS") and isinstance(inner, list):
+        inner = sorted({_number(v) for v in inner} if kind == "NS" else set(inner))
+    elif kind == "L" and isinstance(inner, list):
+        inner = [standard_value(v) for v in inner]
+    elif kind == "M" and isinstance(inner, dict):
+        inner = {k: standard_value(v) for k, v in inner.items()}
+    return {kind: inner}
+
+
+def _standard_json(text: str) -> str:
+    try:
+        return json.dumps(standard_value(json.loads(text)), sort_keys=True)
+    except ValueError:
+        return text
+
+
+def standard_text(value: Column) -> Column:
+    """JSON text that is the same for all tagged values that are equal (nulls and text that isn't JSON stay)."""
+
+    @F.pandas_udf("string")
+    def standard(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(_standard_json, na_action="ignore")
+
+    return standard(value)

@@ -27,6 +27,10 @@ INFERENCE_REQUIRED = "INFERENCE_REQUIRED"
 READY_TO_UPDATE = "READY_TO_UPDATE"
 UPDATED = "UPDATED"
 
+#: An image link up to the end of its target, and names of image files.
+IMAGE_TARGET = r"!\[[^\]\n]*\]\(([^ \t\n)]+)"
+IMAGE_FILE = r"(?i)\.(png|jpe?g|gif|webp|bmp|svg)\z"
+
 LEDGER_COLUMNS = ["article_path", "rel_img_path", "abs_img_path", "original_link_md", "original_alt_text",
                   "new_alt_text", "new_link_md", "status"]
 
@@ -86,6 +90,19 @@ def resolve_assets(links: DataFrame, inventory_keys: DataFrame, asset_folders: l
     return hits.groupBy("path", "position", "link_path").agg(F.min_by("candidate", "rank").alias("resolved_key"))
 
 
+def image_usage(docs: DataFrame, inventory: DataFrame, asset_folders: list[str]) -> DataFrame:
+    """Links and articles that lead to each image file of ``inventory`` (key, size), 0 for unused files.
+
+    Every target counts, also several on a line and those followed by a title.
+    """
+    links = docs.select("path", F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(IMAGE_TARGET), 1)).alias("position", "link_path"))
+    per_article = resolve_assets(links, inventory, asset_folders).groupBy("resolved_key", "path").agg(F.count(F.lit(1)).alias("links"))
+    used = per_article.groupBy(F.col("resolved_key").alias("key")).agg(F.sum("links").alias("links"), F.count(F.lit(1)).alias("articles"))
+    images = inventory.where(F.col("key").rlike(IMAGE_FILE))
+    return images.join(used, "key", "left").select(
+        "key", "size", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("articles", F.lit(0)).alias("articles"))
+
+
 def new_ledger_rows(links: DataFrame, resolved: DataFrame, ledger: DataFrame, abs_root: str = "/srv/site/",
                     with_alt: bool = False) -> DataFrame:
     """Ledger rows for resolved links not yet in the ledger, first link per (article, path)."""

@@ -191,3 +191,27 @@ def split_key(key: Column) -> tuple[Column, Column]:
     """(prefix, id) of a ``PREFIX#id`` key, split at the first '#'."""
     parts = F.split(key, "#", 2)
     return parts[0], parts[1]
+
+
+#: Columns of the table of each entity.
+ENTITY_COLUMNS = {
+    "AUTHOR": ["owner_id", "name", "birthday"], "BOOK": ["owner_id", "record_id", "name"],
+    "CLIENT": ["owner_id", "name"], "TRANSACTION": ["owner_id", "record_id", "total", "currency"],
+}
+
+
+def entity_of(pk: Column, sk: Column) -> Column:
+    """The entity that an item's keys stand for, or 'OTHER'."""
+    author, client = pk.startswith("AUTHOR#"), pk.startswith("CLIENT#")
+    return (F.when(author & (sk == "METADATA"), "AUTHOR").when(author & sk.startswith("ISBN#"), "BOOK")
+            .when(client & (sk == "PROFILE"), "CLIENT").when(client & sk.startswith("TX#"), "TRANSACTION").otherwise("OTHER"))
+
+
+def entity_rows(snapshot: DataFrame, entity: str) -> DataFrame:
+    """Typed rows of one entity's items; attributes with another tag than expected are null."""
+    item, name = F.col("item"), {"AUTHOR": "Name", "BOOK": "Title", "CLIENT": "name"}.get(entity, "name")
+    after_mark = {c: F.substring(F.col(k), F.instr(F.col(k), "#") + 1, F.length(k)) for c, k in (("owner_id", "pk"), ("record_id", "sk"))}
+    values = after_mark | {
+        "name": tagged.string_attr(item, name), "birthday": tagged.string_attr(item, "Birthday"),
+        "total": tagged.number_attr(item, "total").try_cast("decimal(38,2)"), "currency": tagged.string_attr(item, "currency")}
+    return snapshot.select(*[values[c].alias(c) for c in ENTITY_COLUMNS[entity]])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import changes
 from lakeworks.plans.items import snapshot0
+from lakeworks.session import ship_package
 from lakeworks.sources import arrivals, storage
 from lakeworks.sources.tables import job_dir, load, table_path
 
@@ -28,6 +29,19 @@ def change_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attributes each change added, changed or removed, with old and new value.
+
+    Changes that can't be compared for want of an image are written beside the log.
+    """
+    ws = job_dir(spark, "attribute_change_log", data_dir)
+    ship_package(spark)
+    feed = load(spark, data_dir, "change_records")
+    changes.incomparable(feed).write.mode("overwrite").parquet(ws + "/incomparable")
+    changes.attribute_changes(feed).write.mode("overwrite").parquet(ws + "/log")
+    return spark.read.parquet(ws + "/log")
+
+
 CHANGE_LOG = "event_id string, pk string, sk string, seq decimal(38,0), at timestamp, item string, part int"
 
 

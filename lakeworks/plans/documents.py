@@ -54,6 +54,12 @@ def asset_path_resolve(spark: SparkSession, data_dir: str, asset_folders: list[s
     return d.resolve_assets(d.image_links(_corpus(spark, data_dir)), _inventory(spark, data_dir), asset_folders)
 
 
+def site_image_usage(spark: SparkSession, data_dir: str, asset_folders: list[str] = ASSET_FOLDERS) -> DataFrame:
+    """How many links and articles show each image file of the site; unused files have 0."""
+    stored = load(spark, data_dir, "bucket_objects", ["bucket", "key", "size"]).where(F.col("bucket") == SITE_BUCKET)
+    return d.image_usage(_corpus(spark, data_dir), stored.select("key", "size"), asset_folders)
+
+
 def discover(spark: SparkSession, docs: DataFrame, inventory: DataFrame, ledger: DataFrame,
              asset_folders: list[str], update_existing_alt: bool, ws: str) -> DataFrame:
     """New ledger rows for resolved links; unresolved links are written to ``ws/unresolved``."""

@@ -7,6 +7,8 @@ publish the next snapshot as a new version under the job workspace and return it
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,25 @@ def attribute_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.encode_typed(attribute_decode(spark, data_dir))
 
 
+def item_store_unpack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unload the store into one typed table per entity, and all other items, unchanged, into ``other``.
+
+    Returns the rows of the four tables with all their columns.
+    """
+    out = out_dir or job_dir(spark, "item_store_unpack", data_dir)
+    split = snapshot0(spark, data_dir).withColumn("entity", items.entity_of(F.col("pk"), F.col("sk")))
+    split.write.mode("overwrite").partitionBy("entity").parquet(out + "/split")
+    split = spark.read.schema(split.schema).parquet(out + "/split")
+    split.where(F.col("entity") == "OTHER").drop("entity").write.mode("overwrite").parquet(out + "/other")
+    tables = []
+    for entity in items.ENTITY_COLUMNS:
+        path = f"{out}/{entity.lower()}"
+        items.entity_rows(split.where(F.col("entity") == entity), entity).write.mode("overwrite").parquet(path)
+        tables.append(spark.read.parquet(path).withColumn("entity", F.lit(entity)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return rows.select("entity", "owner_id", "record_id", "name", "birthday", "total", "currency")
+
+
 #: The attributes of the store's typed, list and payload items.
 ITEM_SCHEMA = {
     "version": number("bigint"), "created": DATETIME, "samples": set_of(FLOAT), "readings": list_of(number("bigint")),
@@ -200,6 +221,26 @@ SELECT c.pk, CAST(coalesce(sum(TRY_CAST(tx.total AS DECIMAL(38,10))), 0) AS DECI
 FROM clients c LEFT JOIN tx ON tx.pk = c.pk GROUP BY c.pk
 """
 
+def _text_attribute(name: str, tag: str = "S") -> str:
+    return f"CASE WHEN json_keys(json_extract(item, '$.{name}')) = ['{tag}'] THEN json_extract_string(item, '$.{name}.{tag}') END"
+
+
+ENTITY_ROWS_SQL = f"""
+WITH s AS (
+  SELECT *, CASE WHEN starts_with(pk, 'AUTHOR#') AND sk = 'METADATA' THEN 'AUTHOR' WHEN starts_with(pk, 'AUTHOR#') AND starts_with(sk, 'ISBN#') THEN 'BOOK'
+                 WHEN starts_with(pk, 'CLIENT#') AND sk = 'PROFILE' THEN 'CLIENT'
+                 WHEN starts_with(pk, 'CLIENT#') AND starts_with(sk, 'TX#') THEN 'TRANSACTION' END AS entity
+  FROM ({SNAPSHOT0_SQL}))
+SELECT entity, substr(pk, instr(pk, '#') + 1) AS owner_id,
+       CASE WHEN entity IN ('BOOK', 'TRANSACTION') THEN substr(sk, instr(sk, '#') + 1) END AS record_id,
+       CASE entity WHEN 'AUTHOR' THEN {_text_attribute("Name")} WHEN 'BOOK' THEN {_text_attribute("Title")}
+                   WHEN 'CLIENT' THEN {_text_attribute("name")} END AS name,
+       CASE WHEN entity = 'AUTHOR' THEN {_text_attribute("Birthday")} END AS birthday,
+       CASE WHEN entity = 'TRANSACTION' THEN TRY_CAST({_text_attribute("total", "N")} AS DECIMAL(38,2)) END AS total,
+       CASE WHEN entity = 'TRANSACTION' THEN {_text_attribute("currency")} END AS currency
+FROM s WHERE entity IS NOT NULL
+"""
+
 ENTITY_ENCODE_SQL = """
 SELECT 'CUSTOMER#' || c_custkey AS pk, 'METADATA' AS sk, 'CUSTOMER' AS type, c_name AS name,
        CAST(NULL AS DECIMAL(12,2)) AS order_total, CAST(NULL AS VARCHAR) AS gsi1pk, CAST(NULL AS VARCHAR) AS gsi1sk

@@ -36,6 +36,26 @@ def test_replay_orders_by_integer_sequence_and_ignores_repeats(spark):
     assert got == {"a": '{"v": 2}', "c": '{"v": 0}', "d": '{"v": 4}'}
 
 
+def test_attribute_changes_compare_values_not_texts(spark):
+    old = ('{"PK": {"S": "a"}, "n": {"N": "1.0"}, "s": {"SS": ["x", "y"]}, "l": {"L": [{"N": "1"}, {"N": "2"}]}, "gone": {"NULL": true}, '
+           '"m": {"M": {"p": {"N": "10"}, "q": {"NS": ["1", "2.50"]}}}, "t": {"S": "1"}, "big": {"N": "12345678901234567890123456789012345678"}}')
+    new = ('{"PK": {"S": "b"}, "n": {"N": "1"}, "s": {"SS": ["y", "x"]}, "l": {"L": [{"N": "2"}, {"N": "1"}]}, "new": {"S": ""}, '
+           '"m": {"M": {"q": {"NS": ["2.5", "1"]}, "p": {"N": "1e1"}}}, "t": {"N": "1"}, "big": {"N": "12345678901234567890123456789012345679"}}')
+
+    def record(eid, name, before, after):
+        row = list(change(eid, name, "1", "k", after))
+        row[7] = before
+        return tuple(row)
+
+    feed = spark.createDataFrame([
+        record("m", "MODIFY", old, new), record("m", "MODIFY", old, new), record("i", "INSERT", None, '{"SK": {"S": "s"}, "v": {"N": "1"}}'),
+        record("r", "REMOVE", '{"v": {"N": "1"}}', None), record("lost", "MODIFY", None, new), record("blank", "INSERT", None, None)], CHANGES)
+    got = {(r.event_id, r.attribute): r.change for r in changes.attribute_changes(feed).collect()}
+    assert got == {("m", "l"): "changed", ("m", "t"): "changed", ("m", "big"): "changed", ("m", "gone"): "removed", ("m", "new"): "added",
+                   ("i", "v"): "added", ("r", "v"): "removed"}
+    assert sorted(r.event_id for r in changes.incomparable(feed).collect()) == ["blank", "lost"]
+
+
 OBJECTS = "bucket string, key string, size long"
 
 

@@ -105,3 +105,12 @@ def test_alt_text_runs_continue_with_new_articles(spark, scratch):
         "content/one.md": "x ![Picture a.png](/a.png)", "content/two.md": "y ![Picture b.png](/b.png)"}
     rows = plans.storage.read_latest(spark, scratch + "/ledger").collect()
     assert sorted((r.article_path, r.status) for r in rows) == [("content/one.md", "UPDATED"), ("content/two.md", "UPDATED")]
+
+
+def test_image_usage_counts_every_target(spark):
+    files = [("posts/a.md", "![x](one.png) and ![](/static/two.GIF \"Title\")\n`![](one.png)` [text](one.png)"),
+             ("posts/b.md", "![](../posts/one.png)![](two.GIF)\n![](gone.png) ![](notes.txt)"), ("posts/c.txt", "![](one.png)")]
+    stored = [("posts/one.png", 5), ("static/two.GIF", 7), ("static/unused.jpeg", 9), ("posts/notes.txt", 1), ("posts/one.png.bak", 2)]
+    docs = d.corpus(spark.createDataFrame(files, FILES))
+    got = d.image_usage(docs, spark.createDataFrame(stored, "key string, size bigint"), ["static"]).collect()
+    assert sorted(map(tuple, got)) == [("posts/one.png", 5, 3, 2), ("static/two.GIF", 7, 2, 2), ("static/unused.jpeg", 9, 0, 0)]
