@@ -104,7 +104,12 @@ class Vectors:
 
 
 def _chance(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    """The logistic function, worked out within ``x``."""
+    np.clip(x, -30, 30, out=x)
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class Trainer:
@@ -116,6 +121,7 @@ class Trainer:
         self.used = [np.full(model.n + 1, 1e-2, np.float32) for _ in range(2)]
         self.turned = np.full((WIDTH, WIDTH), 1e-2, np.float32)
         self.seen = np.zeros(model.n + 1 + WIDTH)
+        self.room = np.empty((BATCH, NOISE), np.float32)
 
     @staticmethod
     def _move(values: np.ndarray, used: np.ndarray, ids: np.ndarray, slopes: np.ndarray) -> None:
@@ -130,7 +136,9 @@ class Trainer:
         drawn = np.minimum(np.searchsorted(self.heap, self.rng.random(NOISE)), m.n - 1)
         old, inner, true, false = m.before[first], m.inner(first), m.after[then], m.after[drawn]
         right = 1 - _chance((inner * true).sum(1, keepdims=True) - self.level[then, None])
-        wrong = -_chance(inner @ false.T - self.level[drawn])
+        wrong = np.matmul(inner, false.T, out=self.room[:len(first)])
+        wrong -= self.level[drawn]
+        np.negative(_chance(wrong), out=wrong)
         slope = (right * true + wrong @ false)[:, :-1]
         turned = old.T @ slope
         self._move(m.before, self.used[0], first, slope @ m.turn.T)
