@@ -97,26 +97,28 @@ def raked(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None,
     return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weight)).append_column("chance", pa.array(chance)))
 
 
-def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 11, budget: float | None = None) -> DataFrame:
-    """The drawn rows of ``docs`` (doc_id, text, lang, source, any others) with their own columns and ``_cell``.
-
-    ``budget`` is the number of tokens to draw.  ``_cell`` holds topic, tokens and chance of the row.
-    """
+def drawn(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 11, budget: float | None = None) -> DataFrame:
+    """The drawn rows of ``docs`` (doc_id, text, lang, source, any others), each as struct ``row`` with its topic, tokens and chance."""
     text = F.coalesce(F.col("text"), F.lit(""))
     tokens = F.greatest(F.lit(1), F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("bigint")
-    marks = F.struct(topic_of(text).alias("topic"), tokens.alias("tokens"))
-    known = docs.withColumn("_cell", marks)
-    cells = saved(known.groupBy("source", "lang", F.col("_cell.topic").alias("topic")).agg(F.sum("_cell.tokens").alias("tokens")))
-    chances = saved(raked(cells, targets, budget)).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "chance")
+    known = docs.select(F.struct(*docs.columns).alias("row"), topic_of(text).alias("topic"), tokens.alias("tokens"))
+    groups = [F.col("row.source").alias("source"), F.col("row.lang").alias("lang"), "topic"]
+    cells = saved(known.groupBy(*groups).agg(F.sum("tokens").alias("tokens")))
+    chances = saved(raked(cells, targets, budget)).select("source", "lang", F.col("topic").alias("cell_topic"), "chance")
     if chances.count() <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
-    same = (F.col("source").eqNullSafe(F.col("_source")) & F.col("lang").eqNullSafe(F.col("_lang"))
-            & (F.col("_cell.topic") == F.col("_topic")))
-    drawn = known.join(chances, same).where(unit_hash(F.col("doc_id"), F.col("text"), seed=seed) <= F.col("chance"))
-    return drawn.withColumn("_cell", F.struct("_cell.topic", "_cell.tokens", "chance")).select(*docs.columns, "_cell")
+    same = (F.col("row.source").eqNullSafe(F.col("source")) & F.col("row.lang").eqNullSafe(F.col("lang"))
+            & (F.col("topic") == F.col("cell_topic")))
+    place = unit_hash(F.col("row.doc_id"), F.col("row.text"), seed=seed)
+    return known.join(chances, same).where(place <= F.col("chance")).select("row", "topic", "tokens", "chance")
+
+
+def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 11, budget: float | None = None) -> DataFrame:
+    """The drawn rows of ``docs`` with all their own columns.  ``budget`` is the number of tokens to draw."""
+    return drawn(docs, targets, seed, budget).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample of the whole ``documents`` table, with each drawn document's cell and chance."""
     docs = load(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
-    return mixed(docs).select("doc_id", "source", "lang", "_cell.*")
+    return drawn(docs).select("row.doc_id", "row.source", "row.lang", "topic", "tokens", "chance")

@@ -172,11 +172,17 @@ def test_a_rare_cell_is_kept_whole_and_does_not_shrink_the_sample(spark):
 
 def test_mixing_takes_nulls_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, None, None, 0), (2, "a b", "en", "s", 3), (2, "a b", "en", "s", 3)], SCHEMA)
-    drawn = mixing.mixed(docs).drop("_cell")
+    drawn = mixing.mixed(docs)
     assert drawn.columns == docs.columns and drawn.count() <= 3
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mixing_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "s", 3), (2, None, None, None, 0)], SCHEMA).selectExpr(
+        "*", "doc_id AS _cell", "'mine' AS topic", "-1 AS tokens", "-doc_id AS chance", "7 AS cell_topic", "'x' AS `row`")
+    assert sorted(mixing.mixed(docs, budget=1e9).collect()) == sorted(docs.collect())
+
+
 def test_base_spans_follow_the_patterns():
     text = "write to a.b@mail.example.com or +1 (212) 555-0100, card 4111 1111 1111 1111, not 4111111111111112, host 10.0.0.1 or 300.1.1.1"
     spans = personal_data.base_spans(text)
