@@ -31,7 +31,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample whose sources, languages and topics meet the target weights."""
-    return mixing.mixed(docs).drop("_cell")
+    return mixing.mixed(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
